@@ -10,7 +10,7 @@ MISSING_PAYLOAD = "N/A"
 
 def bytes_to_binary(byte_list: Column) -> Column:
     """array<tinyint> (signed bytes) to a binary value, via hex digits."""
-    digits = F.transform(byte_list, lambda b: F.lpad(F.hex(b.cast("int") & 255), 2, "0"))
+    digits = F.transform(byte_list, lambda b: F.lpad(F.hex(b.cast("int").bitwiseAND(255)), 2, "0"))
     return F.unhex(F.array_join(digits, ""))
 
 

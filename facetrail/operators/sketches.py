@@ -69,3 +69,8 @@ def frequent_items(df: DataFrame, col: str, out: str, min_share: float, counters
     total = summaries.select(F.sum("_rows")).scalar()
     merged = summaries.where(F.col("_rows") == 0).groupBy(col).agg(F.sum(out).alias(out))
     return merged.where(F.col(out) >= F.lit(min_share) * total)
+
+
+from facetrail.worker_code import ship_by_value
+
+ship_by_value(__name__)

@@ -33,7 +33,7 @@ def norm(v):
     if isinstance(v, dict):
         return ("map", tuple(sorted((norm(k), norm(x)) for k, x in v.items())))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return ("map", tuple(sorted((k, norm(x)) for k, x in v.asDict(recursive=False).items())))
     if isinstance(v, (list, tuple)):
         # DuckDB returns maps in some paths as {'key': [...], 'value': [...]}
         return tuple(norm(x) for x in v)
