@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from facetrail.workspace import spread_for_python
+
 
 def approx_distinct_per_group(df: DataFrame, group: str | Sequence[str], col: str, out: str,
                               rsd: float = 0.01) -> DataFrame:
@@ -65,7 +67,7 @@ def frequent_items(df: DataFrame, col: str, out: str, min_share: float, counters
                             "_rows": pd.Series([0] * len(acc), dtype="int64")})
         yield pd.concat([res, pd.DataFrame({col: [None], out: [0], "_rows": [rows]})], ignore_index=True)
 
-    summaries = df.select(col).mapInPandas(summarize, schema)
+    summaries = spread_for_python(df.select(col)).mapInPandas(summarize, schema)
     total = summaries.select(F.sum("_rows")).scalar()
     merged = summaries.where(F.col("_rows") == 0).groupBy(col).agg(F.sum(out).alias(out))
     return merged.where(F.col(out) >= F.lit(min_share) * total)

@@ -46,3 +46,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def spread_for_python(df):
+    """Round-robin a DataFrame over the cluster's parallelism when it has
+    fewer partitions than that, before a CPU-heavy Python step.
+
+    Large inputs already arrive in many splits and pass through unchanged,
+    so the extra shuffle only ever moves small inputs.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
