@@ -193,3 +193,18 @@ def cogroup_entities(events: DataFrame, attrs: DataFrame, key: str = "serial_num
         F.coalesce(events_col, F.array().cast(ev.schema[events_col].dataType)).alias(events_col),
         F.coalesce(attrs_col, F.array().cast(at.schema[attrs_col].dataType)).alias(attrs_col),
     )
+
+
+def value_changes(attrs: DataFrame, key: str = "serial_num", seq: str = "seq", name: str = "name",
+                  value: str = "value") -> DataFrame:
+    """The steps at which an attribute's value actually changed.
+
+    Per (key, name), distinct steps carry their winning value (greatest at a
+    tie); a step is kept when its value differs from the previous step's,
+    the first step always.  Columns: key, name, seq, value, previous_value.
+    """
+    changes = distinct_changes(attrs.select(key, seq, name, value), key, seq, name, value)
+    prev = F.lag(value).over(Window.partitionBy(key, name).orderBy(seq))
+    first = F.row_number().over(Window.partitionBy(key, name).orderBy(seq)) == 1
+    marked = changes.select(key, name, seq, value, prev.alias("previous_value"), first.alias("_first"))
+    return marked.where(F.col("_first") | ~F.col(value).eqNullSafe(F.col("previous_value"))).drop("_first")

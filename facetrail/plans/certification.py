@@ -401,3 +401,46 @@ WITH r AS (
   FROM retest_lines WHERE len(string_split(line, ',')) >= 3)
 SELECT serial_num, max(seq) AS seq, arg_max(status, struct_pack(s := seq, t := status)) AS status, count(*) AS lines
 FROM r GROUP BY serial_num"""
+
+
+# ---------------------------------------------------------------- added reports
+
+def attribute_value_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit and attribute, the test steps where the value really changed,
+    with the value before; repeated writes of the same value are collapsed."""
+    return snapshots.value_changes(load_attributes(spark, root))
+
+
+ATTRIBUTE_VALUE_CHANGES_SQL = f"""
+WITH {ATTRS_CTE},
+c AS (SELECT serial_num, name, seq, max(value) AS value FROM attrs GROUP BY ALL),
+m AS (SELECT *, lag(value) OVER (PARTITION BY serial_num, name ORDER BY seq) AS previous_value,
+             row_number() OVER (PARTITION BY serial_num, name ORDER BY seq) AS rn FROM c)
+SELECT serial_num, name, seq, value, previous_value FROM m
+WHERE rn = 1 OR value IS DISTINCT FROM previous_value"""
+
+
+def retest_vs_certification(spark: SparkSession, root: str) -> DataFrame:
+    """Certified units that were retested: the certification result next to
+    the latest retest result (highest step, then greatest status), and
+    whether the two differ once trimmed and upper-cased."""
+    cert = load_events(spark, root).select("serial_num", F.col("seq").alias("cert_seq"),
+                                           F.col("status").alias("cert_status"))
+    latest = retest_latest_status(spark, root).select(
+        "serial_num", F.col("seq").alias("retest_seq"), F.col("status").alias("retest_status"),
+        F.col("lines").alias("retests"))
+    cert_norm, retest_norm = F.upper(F.trim("cert_status")), F.upper(F.trim("retest_status"))
+    return cert.join(latest, "serial_num").withColumn("changed", ~cert_norm.eqNullSafe(retest_norm))
+
+
+RETEST_VS_CERTIFICATION_SQL = f"""
+WITH {EVENTS_CTE},
+r AS (
+  SELECT split_part(line, ',', 1) AS serial_num, CAST(split_part(line, ',', 2) AS BIGINT) AS seq,
+         regexp_extract(line, '(?s)^[^,]*,[^,]*,(.*)$', 1) AS status
+  FROM retest_lines WHERE len(string_split(line, ',')) >= 3),
+l AS (SELECT serial_num, max(seq) AS retest_seq, arg_max(status, struct_pack(s := seq, t := status)) AS retest_status,
+             count(*) AS retests FROM r GROUP BY serial_num)
+SELECT e.serial_num, e.seq AS cert_seq, e.status AS cert_status, l.retest_seq, l.retest_status, l.retests,
+       upper(trim(e.status)) IS DISTINCT FROM upper(trim(l.retest_status)) AS changed
+FROM events e JOIN l USING (serial_num)"""

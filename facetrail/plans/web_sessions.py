@@ -182,3 +182,24 @@ def approx_frequent_pages(spark: SparkSession, root: str) -> DataFrame:
     pages whose estimate reaches 0.1% of all views are reported.
     """
     return frequent_items(load_views(spark, root), "page", "views", min_share=0.001, counters=4000)
+
+
+def session_entry_exit_pages(spark: SparkSession, root: str) -> DataFrame:
+    """How many sessions enter on each page and leave on each page.
+
+    A session's entry is its first view and its exit its last, in (time,
+    page) order; both are mergeable min/max aggregates, so no session is
+    ever sorted or collected.
+    """
+    views = load_views(spark, root)
+    per_session = views.groupBy("user_id", "session_id").agg(
+        F.min(F.struct("time", "page")).alias("_first"), F.max(F.struct("time", "page")).alias("_last"))
+    return per_session.groupBy(F.col("_first.page").alias("entry_page"), F.col("_last.page").alias("exit_page")).agg(
+        F.count(F.lit(1)).alias("sessions"))
+
+
+SESSION_ENTRY_EXIT_SQL = """
+WITH s AS (SELECT user_id, session_id, arg_min(page, struct_pack(t := time, p := page)) AS entry_page,
+                  arg_max(page, struct_pack(t := time, p := page)) AS exit_page
+           FROM page_views GROUP BY user_id, session_id)
+SELECT entry_page, exit_page, count(*) AS sessions FROM s GROUP BY ALL"""

@@ -32,6 +32,9 @@ CASES = [
     (certification.event_attribute_coverage, certification.EVENT_ATTRIBUTE_COVERAGE_SQL),
     (certification.find_repeated_events, certification.FIND_REPEATED_EVENTS_SQL),
     (certification.retest_latest_status, certification.RETEST_LATEST_STATUS_SQL),
+    (certification.attribute_value_changes, certification.ATTRIBUTE_VALUE_CHANGES_SQL),
+    (certification.retest_vs_certification, certification.RETEST_VS_CERTIFICATION_SQL),
+    (web_sessions.session_entry_exit_pages, web_sessions.SESSION_ENTRY_EXIT_SQL),
     (web_sessions.page_dwell, web_sessions.PAGE_DWELL_SQL),
     (web_sessions.view_durations, web_sessions.VIEW_DURATIONS_SQL),
     (web_sessions.page_rank_text_job, web_sessions.PAGE_RANK_ORDINAL_SQL),
