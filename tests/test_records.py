@@ -55,3 +55,16 @@ def test_byte_payload_decoding(spark):
     df = spark.createDataFrame([(1, [104, -61, -87]), (2, [-1]), (3, []), (4, None)], "id int, b array<tinyint>")
     got = {r.id: r.message.message for r in decode_messages(df, "b").collect()}
     assert got == {1: "hé", 2: "�", 3: "", 4: "N/A"}
+
+
+def test_avro_round_trip_with_schema_by_location(spark, tmp_path):
+    from facetrail.sources.avro import SNAPSHOT_SCHEMA, read_avro, write_avro
+    df = spark.createDataFrame([("s1", "P", 3, {"a": "1"}), ("s2", None, None, {})],
+                               "serial_num string, status string, seq bigint, attributes map<string,string>")
+    dst = new_folder(spark, "avro")
+    write_avro(df, dst, schema=SNAPSHOT_SCHEMA, compression="deflate")
+    schema_file = tmp_path / "snapshot.avsc"
+    schema_file.write_text(SNAPSHOT_SCHEMA)
+    for back in (read_avro(spark, dst), read_avro(spark, dst, schema_url=str(schema_file))):
+        assert sorted((r.serial_num, r.status, r.seq, r.attributes) for r in back.collect()) == [
+            ("s1", "P", 3, {"a": "1"}), ("s2", None, None, {})]
