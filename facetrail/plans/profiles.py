@@ -117,9 +117,14 @@ VERTICALIZE_SQL = f"WITH {BRACKET_ENTRIES_CTE} SELECT serial_num, status, name,
 
 
 def register_catalog_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Land visits text and map text as folders, register them as named SQL
-    tables, and list the registered tables with their row counts."""
+    """Land visits text, map text, Avro snapshots and protobuf history
+    records as folders, register each as a named SQL table, and list the
+    tables with their kind and row count (counted through SQL)."""
+    from facetrail.functions.records import fill_record_defaults
+    from facetrail.plans.certification import write_snapshots
+    from facetrail.plans.records import read_history_messages, write_history_records
     from facetrail.plans.web_sessions import load_views
+    from facetrail.sources.avro import AVRO
 
     visits_dir = new_folder(spark, "visits-text")
     write_delimited(load_views(spark, root), visits_dir)
@@ -129,6 +134,11 @@ def register_catalog_tables(spark: SparkSession, root: str) -> DataFrame:
     prof_dir = new_folder(spark, "hitems-text")
     read_landed(spark, root, "item_profiles").select("line").write.text(prof_dir)
     register_view(parse_map_text(spark.read.text(prof_dir).withColumnRenamed("value", "line")), "hitems")
-    counts = [spark.table(t).select(F.lit(t).alias("table"), F.lit(k).alias("kind")) for t, k in
-              [("visits", "delimited text"), ("hitems", "map text")]]
-    return counts[0].unionByName(counts[1]).groupBy("table", "kind").agg(F.count(F.lit(1)).alias("rows"))
+    snap_dir = write_snapshots(spark, root, new_folder(spark, "aitems"))
+    register_external(spark, "aitems", snap_dir, AVRO)
+    hist_dir = new_folder(spark, "pitems")
+    write_history_records(spark, read_landed(spark, root, "attribute_lines"), hist_dir)
+    register_view(fill_record_defaults(read_history_messages(spark, hist_dir)), "pitems")
+    kinds = [("visits", "delimited text"), ("hitems", "map text"), ("aitems", "avro"), ("pitems", "protobuf")]
+    union = " UNION ALL ".join(f"SELECT '{t}' AS table, '{k}' AS kind, count(*) AS rows FROM {t}" for t, k in kinds)
+    return spark.sql(union)

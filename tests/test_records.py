@@ -68,3 +68,12 @@ def test_avro_round_trip_with_schema_by_location(spark, tmp_path):
     for back in (read_avro(spark, dst), read_avro(spark, dst, schema_url=str(schema_file))):
         assert sorted((r.serial_num, r.status, r.seq, r.attributes) for r in back.collect()) == [
             ("s1", "P", 3, {"a": "1"}), ("s2", None, None, {})]
+
+
+def test_declared_defaults_only(spark):
+    df = spark.createDataFrame([("s", None, [(None, None)])],
+                               "serial_num string, status string, attributes array<struct<name:string,int:int>>")
+    r = fill_record_defaults(df, {"status": "P", "attributes.int": 7}, mode="declared").first()
+    assert r.status == "P" and r.attributes[0].int == 7 and r.attributes[0].name is None
+    r = fill_record_defaults(df, {"attributes.int": 7}).first()
+    assert r.status == "" and r.attributes[0].int == 7 and r.attributes[0].name == ""
