@@ -1,10 +1,12 @@
 """Streaming jobs over landed files.
 
-Each ``run_*`` function starts a query over a landing folder with
-``trigger(availableNow=True)``, waits until everything landed so far is
-processed, and stops; calling it again with the same state folder resumes
-from the checkpoint, picking up only new files.  Each ``*_table`` function
-reads the current result from the state folder.
+Each ``run_*`` function starts a query over a landing folder.  By default
+it uses ``trigger(availableNow=True)``, waits until everything landed so
+far is processed, and stops; calling it again with the same state folder
+resumes from the checkpoint, picking up only new files.  Passing
+``trigger={"processingTime": "1 minute"}`` instead returns the running
+query for continuous operation.  Each ``*_table`` function reads the
+current result from the state folder.
 """
 
 from __future__ import annotations
@@ -36,21 +38,24 @@ def landed_stream(spark: SparkSession, source: str, schema: str = LANDED_SCHEMA,
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
-def _start(df: DataFrame, state: str, name: str, mode: str, partition_by=()) -> None:
-    q = (df.writeStream.queryName(name).outputMode(mode)
-         .foreachBatch(batch_folder_writer(f"{state}/sink", partition_by))
-         .option("checkpointLocation", f"{state}/checkpoint")
-         .trigger(availableNow=True).start())
-    run_until_caught_up(q)
+def _start(df: DataFrame, state: str, name: str, mode: str, partition_by=(), trigger: dict | None = None,
+           sink=None):
+    writer = (df.writeStream.queryName(name).outputMode(mode)
+              .foreachBatch(sink or batch_folder_writer(f"{state}/sink", partition_by))
+              .option("checkpointLocation", f"{state}/checkpoint"))
+    if trigger:
+        return writer.trigger(**trigger).start()
+    run_until_caught_up(writer.trigger(availableNow=True).start())
+    return None
 
 
 # ------------------------------------------------------------ seq counts
 
-def run_seq_counts(spark: SparkSession, source: str, state: str, max_files: int = 4) -> None:
+def run_seq_counts(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None):
     """Running count of attribute lines per test step (state: one counter per seq)."""
     counts = count_by_seq(parse_attribute_lines(landed_stream(spark, source, max_files=max_files),
                                                 keep_source=False))
-    _start(counts, state, "seq_counts", "update")
+    return _start(counts, state, "seq_counts", "update", trigger=trigger)
 
 
 def seq_counts_table(spark: SparkSession, state: str) -> DataFrame:
@@ -59,12 +64,12 @@ def seq_counts_table(spark: SparkSession, state: str) -> DataFrame:
 
 # ------------------------------------------------------------ latest attributes
 
-def run_latest_attributes(spark: SparkSession, source: str, state: str, max_files: int = 4) -> None:
+def run_latest_attributes(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None):
     """Latest (seq, value) per unit and name; a late lower seq never overwrites."""
     attrs = parse_attribute_lines(landed_stream(spark, source, max_files=max_files), keep_source=False)
     best = attrs.groupBy("serial_num", "name").agg(F.max(F.struct("seq", "value")).alias("_b"))
     out = best.select("serial_num", "name", F.col("_b.seq").alias("seq"), F.col("_b.value").alias("value"))
-    _start(out, state, "latest_attributes", "update")
+    return _start(out, state, "latest_attributes", "update", trigger=trigger)
 
 
 def latest_attributes_table(spark: SparkSession, state: str) -> DataFrame:
@@ -80,13 +85,13 @@ FROM attrs GROUP BY serial_num, name"""
 
 # ------------------------------------------------------------ session pivot
 
-def run_session_pivot(spark: SparkSession, source: str, state: str, max_files: int = 4) -> None:
+def run_session_pivot(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None):
     """Latest value per session and key (greatest logged_at, then value)."""
     props = landed_stream(spark, source, PROPS_SCHEMA, max_files)
     best = props.groupBy("user_id", "session_id", "key").agg(F.max(F.struct("logged_at", "value")).alias("_b"))
     out = best.select("user_id", "session_id", "key", F.col("_b.logged_at").alias("logged_at"),
                       F.col("_b.value").alias("value"))
-    _start(out, state, "session_pivot", "update")
+    return _start(out, state, "session_pivot", "update", trigger=trigger)
 
 
 def session_pivot_table(spark: SparkSession, state: str) -> DataFrame:
@@ -98,11 +103,11 @@ def session_pivot_table(spark: SparkSession, state: str) -> DataFrame:
 
 # ------------------------------------------------------------ upload quarantine
 
-def run_quarantine_uploads(spark: SparkSession, source: str, state: str, max_files: int = 4) -> None:
+def run_quarantine_uploads(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None):
     """Validate uploads as they land; good and bad lines go to two partitions of each batch."""
     checked = validate_attribute_lines(landed_stream(spark, source, max_files=max_files))
     tagged = checked.withColumn("outcome", F.when(F.col("reason").isNull(), "good").otherwise("quarantine"))
-    _start(tagged, state, "quarantine_uploads", "append", partition_by=["outcome"])
+    return _start(tagged, state, "quarantine_uploads", "append", partition_by=["outcome"], trigger=trigger)
 
 
 def quarantine_table(spark: SparkSession, state: str) -> DataFrame:
@@ -135,7 +140,7 @@ def _dwell_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
     yield pd.DataFrame({"user_id": key[0], "session_id": key[1], "page": uniq, "len": lens})
 
 
-def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int = 4) -> None:
+def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None):
     """Time on page per session, revised whenever a late view lands inside a session.
 
     State per session is its views so far; no view is dropped however late
@@ -144,7 +149,7 @@ def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int
     views = landed_stream(spark, source, VIEWS_SCHEMA, max_files)
     out = views.groupBy("user_id", "session_id").applyInPandasWithState(
         _dwell_update, DWELL_OUT, DWELL_STATE, "update", GroupStateTimeout.NoTimeout)
-    _start(out, state, "page_dwell", "update")
+    return _start(out, state, "page_dwell", "update", trigger=trigger)
 
 
 def page_dwell_table(spark: SparkSession, state: str) -> DataFrame:
@@ -174,7 +179,8 @@ def _refresh_snapshots(state: str):
     return step
 
 
-def run_snapshots(spark: SparkSession, attr_source: str, event_source: str, state: str, max_files: int = 4) -> None:
+def run_snapshots(spark: SparkSession, attr_source: str, event_source: str, state: str, max_files: int = 4,
+                  trigger: dict | None = None):
     """Snapshots kept current as attribute and event files land.
 
     A batch updates the snapshot of every unit it touches, so an
@@ -182,11 +188,8 @@ def run_snapshots(spark: SparkSession, attr_source: str, event_source: str, stat
     """
     attrs = landed_stream(spark, attr_source, max_files=max_files).withColumn("kind", F.lit("attr"))
     events = landed_stream(spark, event_source, max_files=max_files).withColumn("kind", F.lit("event"))
-    q = (attrs.unionByName(events).writeStream.queryName("snapshots")
-         .foreachBatch(_refresh_snapshots(state))
-         .option("checkpointLocation", f"{state}/checkpoint")
-         .trigger(availableNow=True).start())
-    run_until_caught_up(q)
+    return _start(attrs.unionByName(events), state, "snapshots", "append", trigger=trigger,
+                  sink=_refresh_snapshots(state))
 
 
 def snapshots_table(spark: SparkSession, state: str) -> DataFrame:
