@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from facetrail.operators.snapshots import latest_attributes, snapshot_as_of
-from facetrail.sources.text import parse_attribute_lines, parse_event_lines, serial_of_line
+from facetrail.operators.snapshots import latest_attributes
+from facetrail.sources.text import parse_attribute_lines, serial_of_line
 from facetrail.streaming.sinks import latest_group
+from facetrail.streaming.streams import serial_bucket, snapshots_of, touched_lines
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -44,19 +45,13 @@ def ingest_snapshots(spark: SparkSession, attr_lines: DataFrame, event_lines: Da
     if n_files == 0:
         return 0
     run = 1 if done is None else done.agg(F.max("run")).first()[0] + 1
-    fresh.write.mode("overwrite").parquet(f"{state}/lines/run={run}")
+    tagged = fresh.withColumn("bucket", serial_bucket(serial_of_line(F.col("line"))))
+    tagged.write.mode("overwrite").partitionBy("bucket").parquet(f"{state}/lines/run={run}")
     new_lines = spark.read.parquet(f"{state}/lines/run={run}")
-    touched = new_lines.where(F.col("line") != "").select(serial_of_line(F.col("line")).alias("serial_num")).distinct()
-    stored = spark.read.parquet(f"{state}/lines").where(F.col("line") != "")
+    stored = touched_lines(spark, f"{state}/lines", new_lines)
     if done is not None:
         stored = stored.where(F.col("run") <= run)
-    stored = stored.withColumn("serial_num", serial_of_line(F.col("line"))).join(touched, "serial_num", "left_semi")
-    attrs = parse_attribute_lines(stored.where(F.col("kind") == "attr").select("file", "line_no", "line"),
-                                  keep_source=False)
-    events = parse_event_lines(stored.where(F.col("kind") == "event").select("file", "line_no", "line"),
-                               keep_source=False)
-    snap = snapshot_as_of(events, attrs, on_multiple="error").select("serial_num", "status", "seq", "attributes")
-    snap.write.mode("overwrite").parquet(f"{state}/snapshots/run={run}")
+    snapshots_of(stored).write.mode("overwrite").parquet(f"{state}/snapshots/run={run}")
     new_lines.select("kind", "file").distinct().write.mode("overwrite").parquet(f"{state}/processed/run={run}")
     return n_files
 
