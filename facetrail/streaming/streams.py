@@ -159,47 +159,22 @@ def page_dwell_table(spark: SparkSession, state: str) -> DataFrame:
 
 # ------------------------------------------------------------ snapshots
 
-STORE_BUCKETS = 256
-
-
-def serial_bucket(serial) -> "F.Column":
-    """Hash bucket of a serial, the partition key of stored lines."""
-    return F.pmod(F.xxhash64(serial), F.lit(STORE_BUCKETS)).cast("int")
-
-
-def touched_lines(spark: SparkSession, lines_dir: str, fresh: DataFrame) -> DataFrame:
-    """Stored lines of the units that appear in ``fresh``.
-
-    The store is partitioned by serial bucket; only the buckets of touched
-    units are read (their ids, at most ``STORE_BUCKETS`` numbers, are the only
-    thing brought to the driver), then a semi join keeps the touched units.
-    """
-    keyed = fresh.where(F.col("line") != "").select(serial_of_line(F.col("line")).alias("serial_num"))
-    touched = keyed.distinct()
-    buckets = [r[0] for r in touched.select(serial_bucket(F.col("serial_num"))).distinct().collect()]
-    stored = spark.read.parquet(lines_dir).where(F.col("bucket").isin(buckets)).where(F.col("line") != "")
-    return stored.withColumn("serial_num", serial_of_line(F.col("line"))).join(touched, "serial_num", "left_semi")
-
-
-def snapshots_of(stored: DataFrame) -> DataFrame:
-    """Snapshots from stored lines tagged ``kind`` = attr / event."""
-    attrs = parse_attribute_lines(stored.where(F.col("kind") == "attr").select("file", "line_no", "line"),
-                                  keep_source=False)
-    events = parse_event_lines(stored.where(F.col("kind") == "event").select("file", "line_no", "line"),
-                               keep_source=False)
-    return snapshot_as_of(events, attrs, on_multiple="error").select("serial_num", "status", "seq", "attributes")
-
-
 def _refresh_snapshots(state: str):
     """``foreachBatch`` step: store the batch's lines, then recompute the
-    snapshots of the units the batch touched from all their stored lines."""
+    snapshots of the units the batch touched from all stored lines."""
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines_dir = f"{state}/lines"
-        tagged = batch.withColumn("bucket", serial_bucket(serial_of_line(F.col("line"))))
-        tagged.write.mode("overwrite").partitionBy("bucket").parquet(f"{lines_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy("kind").parquet(f"{lines_dir}/batch_id={batch_id}")
         fresh = spark.read.parquet(f"{lines_dir}/batch_id={batch_id}")
-        snap = snapshots_of(touched_lines(spark, lines_dir, fresh))
+        touched = fresh.where(F.col("line") != "").select(serial_of_line(F.col("line")).alias("serial_num")).distinct()
+        stored = spark.read.parquet(lines_dir).where(F.col("line") != "")
+        stored = stored.withColumn("serial_num", serial_of_line(F.col("line"))).join(touched, "serial_num", "left_semi")
+        attrs = parse_attribute_lines(stored.where(F.col("kind") == "attr").select("file", "line_no", "line"),
+                                      keep_source=False)
+        events = parse_event_lines(stored.where(F.col("kind") == "event").select("file", "line_no", "line"),
+                                   keep_source=False)
+        snap = snapshot_as_of(events, attrs, on_multiple="error").select("serial_num", "status", "seq", "attributes")
         snap.write.mode("overwrite").parquet(f"{state}/snapshots/batch_id={batch_id}")
     return step
 
