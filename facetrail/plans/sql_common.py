@@ -1,5 +1,5 @@
 """Shared SQL fragments (DuckDB dialect) that parse the landed text logs the
-same way the Spark parsers do; used by the reference SQL of the jobs."""
+same way the Spark parsers do; used by the SQL statements that restate the jobs."""
 
 # Non-blank attribute lines as serial_num, seq, name, value (rest of line).
 ATTRS_CTE = """

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the same parquet
+"""Comparison helpers: run a SQL statement of the expected result in DuckDB over the same parquet
 tables and compare multisets of rows with Spark's result."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement, compared with DuckDB over the
+"""Every job that has a SQL statement of its result, compared with DuckDB over the
 same tables, on the regular tables and on the copy with odd rows."""
 
 import pytest
