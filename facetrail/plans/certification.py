@@ -177,10 +177,16 @@ def snapshot_per_retest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_by_attribute_value(spark: SparkSession, root: str) -> DataFrame:
-    """Pass/fail counts of certified units per attribute value held at certification."""
-    long = unpivot_map(unit_snapshots(spark, root), "attributes")
+    """Pass/fail counts of certified units per attribute value held at certification.
+
+    Counts straight from the per-(event, name) as-of values, without
+    building and exploding snapshot maps.
+    """
+    events = snapshots.check_unique_events(load_events(spark, root))
+    held = snapshots.attributes_as_of(events, load_attributes(spark, root), as_of="value").where(
+        F.col("value").isNotNull())
     st = F.col("status")
-    return long.groupBy("name", "value").agg(
+    return held.groupBy("name", "value").agg(
         F.count(F.when(st == "P", 1)).alias("passed"),
         F.count(F.when(st == "F", 1)).alias("failed"),
         F.count(F.when(~st.isin("P", "F") | st.isNull(), 1)).alias("other"),
