@@ -63,3 +63,18 @@ def test_delimited_round_trip_keeps_empty_text(spark):
     write_delimited(src, dst)
     back = read_delimited(spark, dst, "user_id string, session_id string, page string, time bigint")
     assert sorted(back.collect()) == sorted(src.collect())
+
+
+def test_bucketed_tables_join_without_shuffle(spark):
+    from facetrail.sources.catalog import save_managed
+    a = spark.createDataFrame([(f"s{i}", i) for i in range(50)], "serial_num string, x int")
+    b = spark.createDataFrame([(f"s{i}", i * 2) for i in range(50)], "serial_num string, y int")
+    ta = save_managed(a, "bucket_a", bucket_by="serial_num", buckets=4)
+    tb = save_managed(b, "bucket_b", bucket_by="serial_num", buckets=4)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = ta.join(tb, "serial_num")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 50 and "Exchange hashpartitioning" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
