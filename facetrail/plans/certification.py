@@ -176,6 +176,22 @@ def snapshot_per_retest(spark: SparkSession, root: str) -> DataFrame:
     return snap.select("file", "line_no", "serial_num", "status", "seq", "attributes")
 
 
+SNAPSHOT_PER_RETEST_SQL = f"""
+WITH {ATTRS_CTE},
+r AS (
+  SELECT file, line_no, split_part(line, ',', 1) AS serial_num, CAST(split_part(line, ',', 2) AS BIGINT) AS seq,
+         regexp_extract(line, '(?s)^[^,]*,[^,]*,(.*)$', 1) AS status
+  FROM retest_lines WHERE len(string_split(line, ',')) >= 3),
+changes AS (SELECT serial_num, name, seq, max(value) AS value FROM attrs GROUP BY ALL),
+entries AS (
+  SELECT r.file, r.line_no, c.name, arg_max(c.value, c.seq) AS value
+  FROM r JOIN changes c ON c.serial_num = r.serial_num AND c.seq <= r.seq GROUP BY ALL)
+SELECT r.file, r.line_no, r.serial_num, r.status, r.seq,
+  coalesce((SELECT map_from_entries(list(struct_pack(key := x.name, value := x.value) ORDER BY x.name))
+            FROM entries x WHERE x.file = r.file AND x.line_no = r.line_no), MAP()) AS attributes
+FROM r WHERE EXISTS (SELECT 1 FROM attrs a WHERE a.serial_num = r.serial_num)"""
+
+
 def status_by_attribute_value(spark: SparkSession, root: str) -> DataFrame:
     """Pass/fail counts of certified units per attribute value held at certification.
 
@@ -324,6 +340,17 @@ def cogroup_serials(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.cogroup_entities(events, attrs)
 
 
+COGROUP_SERIALS_SQL = f"""
+WITH {ATTRS_CTE}, {EVENTS_CTE},
+k AS (SELECT serial_num FROM events UNION SELECT serial_num FROM attrs),
+e AS (SELECT serial_num, list(struct_pack(seq := seq, status := status) ORDER BY seq, status) AS events
+      FROM events GROUP BY serial_num),
+a AS (SELECT serial_num, list(struct_pack(seq := seq, name := name, value := value) ORDER BY seq, name, value)
+             AS attributes FROM attrs GROUP BY serial_num)
+SELECT k.serial_num, coalesce(e.events, []) AS events, coalesce(a.attributes, []) AS attributes
+FROM k LEFT JOIN e USING (serial_num) LEFT JOIN a USING (serial_num)"""
+
+
 def events_with_history(spark: SparkSession, root: str) -> DataFrame:
     """Certification events of units with at least one attribute line."""
     return snapshots.events_with_history(load_events(spark, root), _line_serials(spark, root, "attribute_lines"))

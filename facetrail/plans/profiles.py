@@ -36,6 +36,14 @@ entries AS (
         FROM lines WHERE maptext <> ''))"""
 
 
+PARSE_ITEM_PROFILES_SQL = f"""
+WITH {ITEM_PROFILE_ENTRIES_CTE}
+SELECT l.file, l.line_no, l.serial_num, l.status,
+  coalesce((SELECT map_from_entries(list(struct_pack(key := x.name, value := x.value) ORDER BY x.name)) FROM entries x
+            WHERE x.file = l.file AND x.line_no = l.line_no), MAP()) AS attr
+FROM lines l"""
+
+
 def merge_profile_updates(spark: SparkSession, root: str) -> DataFrame:
     """Each unit's profile lines merged in landing order into one current map."""
     prof = parse_item_profiles(spark, root)
@@ -89,6 +97,14 @@ entries AS (
         FROM lines WHERE maptext <> ''))"""
 
 
+PARSE_BRACKET_PROFILES_SQL = f"""
+WITH {BRACKET_ENTRIES_CTE}
+SELECT l.file, l.line_no, l.serial_num, l.status,
+  coalesce((SELECT map_from_entries(list(struct_pack(key := x.name, value := x.value) ORDER BY x.name)) FROM entries x
+            WHERE x.file = l.file AND x.line_no = l.line_no), MAP()) AS attrs
+FROM lines l"""
+
+
 def profile_entries(spark: SparkSession, root: str) -> DataFrame:
     """Each bracket-map profile as an array of (key, value) pairs sorted by key."""
     return map_to_entries(parse_bracket_profiles(spark, root), "attrs", out="entries")

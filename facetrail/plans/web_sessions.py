@@ -83,6 +83,18 @@ def session_rankings_nested(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_rankings(load_views(spark, root))
 
 
+SESSION_RANKINGS_NESTED_SQL = f"""
+WITH {DWELL_CTE},
+r AS (SELECT user_id, session_id, page, len,
+             row_number() OVER (PARTITION BY user_id, session_id ORDER BY len DESC, page) AS rank
+      FROM d WHERE with_next > 0),
+s AS (SELECT DISTINCT user_id, session_id FROM page_views)
+SELECT s.user_id, s.session_id,
+  coalesce((SELECT list(struct_pack(rank := CAST(r.rank AS INTEGER), len := r.len, page := r.page) ORDER BY r.rank)
+            FROM r WHERE r.user_id = s.user_id AND r.session_id = s.session_id), []) AS ranks
+FROM s"""
+
+
 def top_page_per_session(spark: SparkSession, root: str) -> DataFrame:
     """The page that held each visitor longest in each session of two or more views."""
     return sessions.top_page(load_views(spark, root))

@@ -17,6 +17,11 @@ CASES = [
     (certification.snapshot_long, certification.SNAPSHOT_LONG_SQL),
     (certification.unpivot_avro_snapshots_job, certification.UNPIVOT_AVRO_SNAPSHOTS_SQL),
     (certification.status_by_attribute_value, certification.STATUS_BY_ATTRIBUTE_VALUE_SQL),
+    (certification.snapshot_per_retest, certification.SNAPSHOT_PER_RETEST_SQL),
+    (certification.cogroup_serials, certification.COGROUP_SERIALS_SQL),
+    (web_sessions.session_rankings_nested, web_sessions.SESSION_RANKINGS_NESTED_SQL),
+    (profiles.parse_item_profiles, profiles.PARSE_ITEM_PROFILES_SQL),
+    (profiles.parse_bracket_profiles, profiles.PARSE_BRACKET_PROFILES_SQL),
     (certification.changed_since_event, certification.CHANGED_SINCE_EVENT_SQL),
     (certification.late_arrivals_changing_snapshots, certification.LATE_ARRIVALS_SQL),
     (certification.latest_attributes, certification.LATEST_ATTRIBUTES_SQL),
