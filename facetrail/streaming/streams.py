@@ -39,23 +39,38 @@ def landed_stream(spark: SparkSession, source: str, schema: str = LANDED_SCHEMA,
 
 
 def _start(df: DataFrame, state: str, name: str, mode: str, partition_by=(), trigger: dict | None = None,
-           sink=None):
+           sink=None, state_partitions: int | None = None):
+    """Start the query; with no ``trigger`` run it until caught up and return.
+
+    ``state_partitions`` sets how many shuffle (and state-store) partitions
+    a new query gets; it is recorded in the checkpoint on the first batch
+    and kept on restart.  It is applied to the session only while a
+    catch-up run is going, then restored.
+    """
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .foreachBatch(sink or batch_folder_writer(f"{state}/sink", partition_by))
               .option("checkpointLocation", f"{state}/checkpoint"))
     if trigger:
         return writer.trigger(**trigger).start()
-    run_until_caught_up(writer.trigger(availableNow=True).start())
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        run_until_caught_up(writer.trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     return None
 
 
 # ------------------------------------------------------------ seq counts
 
-def run_seq_counts(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None):
+def run_seq_counts(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None,
+        state_partitions: int | None = None):
     """Running count of attribute lines per test step (state: one counter per seq)."""
     counts = count_by_seq(parse_attribute_lines(landed_stream(spark, source, max_files=max_files),
                                                 keep_source=False))
-    return _start(counts, state, "seq_counts", "update", trigger=trigger)
+    return _start(counts, state, "seq_counts", "update", trigger=trigger, state_partitions=state_partitions)
 
 
 def seq_counts_table(spark: SparkSession, state: str) -> DataFrame:
@@ -64,12 +79,13 @@ def seq_counts_table(spark: SparkSession, state: str) -> DataFrame:
 
 # ------------------------------------------------------------ latest attributes
 
-def run_latest_attributes(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None):
+def run_latest_attributes(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None,
+        state_partitions: int | None = None):
     """Latest (seq, value) per unit and name; a late lower seq never overwrites."""
     attrs = parse_attribute_lines(landed_stream(spark, source, max_files=max_files), keep_source=False)
     best = attrs.groupBy("serial_num", "name").agg(F.max(F.struct("seq", "value")).alias("_b"))
     out = best.select("serial_num", "name", F.col("_b.seq").alias("seq"), F.col("_b.value").alias("value"))
-    return _start(out, state, "latest_attributes", "update", trigger=trigger)
+    return _start(out, state, "latest_attributes", "update", trigger=trigger, state_partitions=state_partitions)
 
 
 def latest_attributes_table(spark: SparkSession, state: str) -> DataFrame:
@@ -85,13 +101,14 @@ FROM attrs GROUP BY serial_num, name"""
 
 # ------------------------------------------------------------ session pivot
 
-def run_session_pivot(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None):
+def run_session_pivot(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None,
+        state_partitions: int | None = None):
     """Latest value per session and key (greatest logged_at, then value)."""
     props = landed_stream(spark, source, PROPS_SCHEMA, max_files)
     best = props.groupBy("user_id", "session_id", "key").agg(F.max(F.struct("logged_at", "value")).alias("_b"))
     out = best.select("user_id", "session_id", "key", F.col("_b.logged_at").alias("logged_at"),
                       F.col("_b.value").alias("value"))
-    return _start(out, state, "session_pivot", "update", trigger=trigger)
+    return _start(out, state, "session_pivot", "update", trigger=trigger, state_partitions=state_partitions)
 
 
 def session_pivot_table(spark: SparkSession, state: str) -> DataFrame:
@@ -103,11 +120,13 @@ def session_pivot_table(spark: SparkSession, state: str) -> DataFrame:
 
 # ------------------------------------------------------------ upload quarantine
 
-def run_quarantine_uploads(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None):
+def run_quarantine_uploads(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None,
+        state_partitions: int | None = None):
     """Validate uploads as they land; good and bad lines go to two partitions of each batch."""
     checked = validate_attribute_lines(landed_stream(spark, source, max_files=max_files))
     tagged = checked.withColumn("outcome", F.when(F.col("reason").isNull(), "good").otherwise("quarantine"))
-    return _start(tagged, state, "quarantine_uploads", "append", partition_by=["outcome"], trigger=trigger)
+    return _start(tagged, state, "quarantine_uploads", "append", partition_by=["outcome"], trigger=trigger,
+                  state_partitions=state_partitions)
 
 
 def quarantine_table(spark: SparkSession, state: str) -> DataFrame:
@@ -140,7 +159,8 @@ def _dwell_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
     yield pd.DataFrame({"user_id": key[0], "session_id": key[1], "page": uniq, "len": lens})
 
 
-def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None):
+def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None,
+        state_partitions: int | None = None):
     """Time on page per session, revised whenever a late view lands inside a session.
 
     State per session is its views so far; no view is dropped however late
@@ -149,7 +169,7 @@ def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int
     views = landed_stream(spark, source, VIEWS_SCHEMA, max_files)
     out = views.groupBy("user_id", "session_id").applyInPandasWithState(
         _dwell_update, DWELL_OUT, DWELL_STATE, "update", GroupStateTimeout.NoTimeout)
-    return _start(out, state, "page_dwell", "update", trigger=trigger)
+    return _start(out, state, "page_dwell", "update", trigger=trigger, state_partitions=state_partitions)
 
 
 def page_dwell_table(spark: SparkSession, state: str) -> DataFrame:
@@ -180,7 +200,7 @@ def _refresh_snapshots(state: str):
 
 
 def run_snapshots(spark: SparkSession, attr_source: str, event_source: str, state: str, max_files: int = 4,
-                  trigger: dict | None = None):
+                  trigger: dict | None = None, state_partitions: int | None = None):
     """Snapshots kept current as attribute and event files land.
 
     A batch updates the snapshot of every unit it touches, so an
@@ -189,7 +209,7 @@ def run_snapshots(spark: SparkSession, attr_source: str, event_source: str, stat
     attrs = landed_stream(spark, attr_source, max_files=max_files).withColumn("kind", F.lit("attr"))
     events = landed_stream(spark, event_source, max_files=max_files).withColumn("kind", F.lit("event"))
     return _start(attrs.unionByName(events), state, "snapshots", "append", trigger=trigger,
-                  sink=_refresh_snapshots(state))
+                  sink=_refresh_snapshots(state), state_partitions=state_partitions)
 
 
 def snapshots_table(spark: SparkSession, state: str) -> DataFrame:
