@@ -78,3 +78,10 @@ def test_bucketed_tables_join_without_shuffle(spark):
         assert joined.count() == 50 and "Exchange hashpartitioning" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_crlf_lines_keep_the_carriage_return(spark):
+    rows = parse_attribute_lines(lines(spark, "u,1,fw,a\r", "u,2,note,\r")).collect()
+    assert [r.value for r in rows] == ["a\r", "\r"]
+    ev = parse_event_lines(lines(spark, "u,3,P\r")).first()
+    assert ev.status == "P\r"
