@@ -65,12 +65,13 @@ def _start(df: DataFrame, state: str, name: str, mode: str, partition_by=(), tri
 
 # ------------------------------------------------------------ seq counts
 
-def run_seq_counts(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None,
-        state_partitions: int | None = None):
+def run_seq_counts(spark: SparkSession, source: str, state: str, max_files: int = 4,
+                   trigger: dict | None = None, state_partitions: int | None = None):
     """Running count of attribute lines per test step (state: one counter per seq)."""
     counts = count_by_seq(parse_attribute_lines(landed_stream(spark, source, max_files=max_files),
                                                 keep_source=False))
-    return _start(counts, state, "seq_counts", "update", trigger=trigger, state_partitions=state_partitions)
+    return _start(counts, state, "seq_counts", "update", trigger=trigger,
+                  state_partitions=state_partitions)
 
 
 def seq_counts_table(spark: SparkSession, state: str) -> DataFrame:
@@ -79,13 +80,14 @@ def seq_counts_table(spark: SparkSession, state: str) -> DataFrame:
 
 # ------------------------------------------------------------ latest attributes
 
-def run_latest_attributes(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None,
-        state_partitions: int | None = None):
+def run_latest_attributes(spark: SparkSession, source: str, state: str, max_files: int = 4,
+                          trigger: dict | None = None, state_partitions: int | None = None):
     """Latest (seq, value) per unit and name; a late lower seq never overwrites."""
     attrs = parse_attribute_lines(landed_stream(spark, source, max_files=max_files), keep_source=False)
     best = attrs.groupBy("serial_num", "name").agg(F.max(F.struct("seq", "value")).alias("_b"))
     out = best.select("serial_num", "name", F.col("_b.seq").alias("seq"), F.col("_b.value").alias("value"))
-    return _start(out, state, "latest_attributes", "update", trigger=trigger, state_partitions=state_partitions)
+    return _start(out, state, "latest_attributes", "update", trigger=trigger,
+                  state_partitions=state_partitions)
 
 
 def latest_attributes_table(spark: SparkSession, state: str) -> DataFrame:
@@ -101,14 +103,15 @@ FROM attrs GROUP BY serial_num, name"""
 
 # ------------------------------------------------------------ session pivot
 
-def run_session_pivot(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None,
-        state_partitions: int | None = None):
+def run_session_pivot(spark: SparkSession, source: str, state: str, max_files: int = 4,
+                      trigger: dict | None = None, state_partitions: int | None = None):
     """Latest value per session and key (greatest logged_at, then value)."""
     props = landed_stream(spark, source, PROPS_SCHEMA, max_files)
     best = props.groupBy("user_id", "session_id", "key").agg(F.max(F.struct("logged_at", "value")).alias("_b"))
     out = best.select("user_id", "session_id", "key", F.col("_b.logged_at").alias("logged_at"),
                       F.col("_b.value").alias("value"))
-    return _start(out, state, "session_pivot", "update", trigger=trigger, state_partitions=state_partitions)
+    return _start(out, state, "session_pivot", "update", trigger=trigger,
+                  state_partitions=state_partitions)
 
 
 def session_pivot_table(spark: SparkSession, state: str) -> DataFrame:
@@ -120,8 +123,8 @@ def session_pivot_table(spark: SparkSession, state: str) -> DataFrame:
 
 # ------------------------------------------------------------ upload quarantine
 
-def run_quarantine_uploads(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None,
-        state_partitions: int | None = None):
+def run_quarantine_uploads(spark: SparkSession, source: str, state: str, max_files: int = 4,
+                           trigger: dict | None = None, state_partitions: int | None = None):
     """Validate uploads as they land; good and bad lines go to two partitions of each batch."""
     checked = validate_attribute_lines(landed_stream(spark, source, max_files=max_files))
     tagged = checked.withColumn("outcome", F.when(F.col("reason").isNull(), "good").otherwise("quarantine"))
@@ -159,8 +162,8 @@ def _dwell_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
     yield pd.DataFrame({"user_id": key[0], "session_id": key[1], "page": uniq, "len": lens})
 
 
-def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int = 4, trigger: dict | None = None,
-        state_partitions: int | None = None):
+def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int = 4,
+                   trigger: dict | None = None, state_partitions: int | None = None):
     """Time on page per session, revised whenever a late view lands inside a session.
 
     State per session is its views so far; no view is dropped however late
@@ -169,7 +172,8 @@ def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int
     views = landed_stream(spark, source, VIEWS_SCHEMA, max_files)
     out = views.groupBy("user_id", "session_id").applyInPandasWithState(
         _dwell_update, DWELL_OUT, DWELL_STATE, "update", GroupStateTimeout.NoTimeout)
-    return _start(out, state, "page_dwell", "update", trigger=trigger, state_partitions=state_partitions)
+    return _start(out, state, "page_dwell", "update", trigger=trigger,
+                  state_partitions=state_partitions)
 
 
 def page_dwell_table(spark: SparkSession, state: str) -> DataFrame:

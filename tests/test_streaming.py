@@ -84,3 +84,21 @@ def test_merge_latest_is_order_free_and_idempotent(spark):
         ingest.merge_latest(spark, d, t2, buckets=4)
     assert sorted(ingest.latest_table(spark, t1).collect()) == sorted(ingest.latest_table(spark, t2).collect())
     assert ingest.latest_table(spark, t1).where(F.col("serial_num") == "u1").first().value == "late"
+
+
+def test_ingest_redoes_a_run_that_failed_half_way(spark):
+    import pytest
+
+    st = new_folder(spark, "ingest")
+    a1, e1 = landed(spark, ATTR_LINES[:4], 1), landed(spark, EVENT_LINES, 1)
+    assert ingest.ingest_snapshots(spark, a1, e1, st) == 2
+    a2 = a1.unionByName(landed(spark, ATTR_LINES[4:], 2))
+    # A made-up second event for u2 lands in a new file: the run stores its lines, then fails.
+    e_bad = e1.unionByName(spark.createDataFrame([("b/2026-03-02/y.txt", 1, "u2,9,F")], e1.schema))
+    with pytest.raises(Exception, match="more than one event"):
+        ingest.ingest_snapshots(spark, a2, e_bad, st)
+    assert ingest.ingest_snapshots(spark, a2, e1, st) == 1
+    stored = spark.read.parquet(f"{st}/lines").where("run <= 2")
+    assert stored.count() == a2.count() + e1.count()
+    got = {r.serial_num: r.attributes for r in ingest.ingested_snapshots(spark, st).collect()}
+    assert got == {"u1": {"fw": "b"}, "u2": {"temp": "0"}}
