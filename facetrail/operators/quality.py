@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,14 +46,14 @@ def validate_attribute_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def normalize_attribute_lines(lines: DataFrame) -> DataFrame:
+def normalize_attribute_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Lenient clean-up: split at every comma, keep four fields, upper-case
     the name; a line with fewer fields becomes ``UNKNOWN, 0, N/A, N/A``.
 
     Every row is kept, blank ones included.  A value holding commas is cut
     at the first of them.
     """
-    parts = F.split(F.col("line"), ",", -1)
+    parts = F.split(F.col("line"), re.escape(sep), -1)
     full = F.size(parts) >= 4
     return lines.select(
         "file",
@@ -63,11 +65,11 @@ def normalize_attribute_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def normalize_event_lines(lines: DataFrame, status_index: int = 2) -> DataFrame:
+def normalize_event_lines(lines: DataFrame, status_index: int = 2, sep: str = ",") -> DataFrame:
     """Lenient clean-up of event lines: keep three fields; a shorter line
     becomes ``UNKNOWN, 0, U``.  The status is the field at ``status_index``
     (the third), untrimmed, with later fields dropped."""
-    parts = F.split(F.col("line"), ",", -1)
+    parts = F.split(F.col("line"), re.escape(sep), -1)
     full = F.size(parts) > status_index
     return lines.select(
         "file",

@@ -35,6 +35,7 @@ def parse_attribute_lines(lines: DataFrame, keep_source: bool = True) -> DataFra
     text.  A non-blank line with fewer than four fields or a ``seq`` that is
     not a 64-bit integer (optional sign, digits) fails the job.
     """
+    keep_source = keep_source and "line_no" in lines.columns
     parts = split_limited(F.col("line"), ",", 4)
     parsed = (
         lines.where(F.col("line") != "")
@@ -66,7 +67,7 @@ def parse_event_lines(lines: DataFrame, keep_source: bool = True) -> DataFrame:
     fewer than three fields or a non-integer ``seq`` fails the job.
     """
     parts = split_limited(F.col("line"), ",", 3)
-    src = ["file", "line_no"] if keep_source else []
+    src = ["file", "line_no"] if keep_source and "line_no" in lines.columns else []
     return (
         lines.where(F.col("line") != "")
         .select(*src, "line", parts.alias("_p"))
@@ -179,3 +180,34 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", compression: str |
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as (file, line) rows, one per line.
+
+    Line terminators (``\\n``, ``\\r\\n``) are removed by Hadoop's line
+    reader; nothing else is trimmed.  Use the landed tables when the line
+    number within a file matters.
+    """
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+
+
+def read_attribute_log(spark: SparkSession, path: str) -> DataFrame:
+    """Attribute text files to typed (serial_num, seq, name, value) rows."""
+    return parse_attribute_lines(read_text_lines(spark, path), keep_source=False)
+
+
+def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    """Event text files to typed (serial_num, seq, status) rows."""
+    return parse_event_lines(read_text_lines(spark, path), keep_source=False)
+
+
+def read_map_table(spark: SparkSession, path: str, sep: str = ",", item_sep: str = ":", kv_sep: str = "#",
+                   map_col: str = "attr") -> DataFrame:
+    """Map-text files (``serial,status,k#v:k#v``) to (serial_num, status, map)."""
+    return parse_map_text(read_text_lines(spark, path).select("line"), sep, item_sep, kv_sep, map_col)
+
+
+def read_bracket_map_table(spark: SparkSession, path: str, map_col: str = "attrs") -> DataFrame:
+    """Tab-separated bracket-map files to (serial_num, status, map)."""
+    return parse_bracket_map_text(read_text_lines(spark, path).select("line"), map_col=map_col)

@@ -85,3 +85,20 @@ def test_crlf_lines_keep_the_carriage_return(spark):
     assert [r.value for r in rows] == ["a\r", "\r"]
     ev = parse_event_lines(lines(spark, "u,3,P\r")).first()
     assert ev.status == "P\r"
+
+
+def test_text_file_readers(spark, tmp_path):
+    from facetrail.sources.text import read_attribute_log, read_bracket_map_table, read_event_log, read_map_table
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "attr.txt").write_bytes(b"u,1,fw,a,b\r\n\r\nu,+2,fw,\r\n")
+    (tmp_path / "e").mkdir()
+    (tmp_path / "e" / "evt.txt").write_text("u,3,F,HDD\n")
+    (tmp_path / "m").mkdir()
+    (tmp_path / "m" / "h.txt").write_text("s1,P,a#1:b\n")
+    (tmp_path / "b").mkdir()
+    (tmp_path / "b" / "p.txt").write_text("s1\tP\t[a#1,b#]\n")
+    assert sorted(tuple(r) for r in read_attribute_log(spark, str(tmp_path / "a")).collect()) == [
+        ("u", 1, "fw", "a,b"), ("u", 2, "fw", "")]
+    assert [tuple(r) for r in read_event_log(spark, str(tmp_path / "e")).collect()] == [("u", 3, "F,HDD")]
+    assert read_map_table(spark, str(tmp_path / "m")).first().attr == {"a": "1", "b": None}
+    assert read_bracket_map_table(spark, str(tmp_path / "b")).first().attrs == {"a": "1", "b": ""}
