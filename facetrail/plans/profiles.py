@@ -144,9 +144,9 @@ def register_catalog_tables(spark: SparkSession, root: str) -> DataFrame:
 
     visits_dir = new_folder(spark, "visits-text")
     write_delimited(load_views(spark, root), visits_dir)
-    register_external(spark, "visits", visits_dir, "csv",
-                      "user_id string, session_id string, page string, time bigint",
-                      options={"sep": ",", "quote": "", "nullValue": "\u0001"})
+    register_external(spark, "visits_text", visits_dir, "text")
+    register_view(read_delimited(spark, visits_dir, "user_id string, session_id string, page string, time bigint"),
+                  "visits")
     prof_dir = new_folder(spark, "hitems-text")
     read_landed(spark, root, "item_profiles").select("line").write.text(prof_dir)
     register_view(parse_map_text(spark.read.text(prof_dir).withColumnRenamed("value", "line")), "hitems")
@@ -155,6 +155,7 @@ def register_catalog_tables(spark: SparkSession, root: str) -> DataFrame:
     hist_dir = new_folder(spark, "pitems")
     write_history_records(spark, read_landed(spark, root, "attribute_lines"), hist_dir)
     register_view(fill_record_defaults(read_history_messages(spark, hist_dir)), "pitems")
-    kinds = [("visits", "delimited text"), ("hitems", "map text"), ("aitems", "avro"), ("pitems", "protobuf")]
+    kinds = [("visits_text", "text lines"), ("visits", "delimited text"), ("hitems", "map text"), ("aitems", "avro"),
+             ("pitems", "protobuf")]
     union = " UNION ALL ".join(f"SELECT '{t}' AS table, '{k}' AS kind, count(*) AS rows FROM {t}" for t, k in kinds)
     return spark.sql(union)

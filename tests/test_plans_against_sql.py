@@ -102,3 +102,14 @@ def test_ranked_text_and_nested_agree(spark):
     assert sorted(nested.collect()) == sorted(flat.select(*nested.columns).collect())
     sessions = spark.read.parquet(f"{folder}/page_views.parquet").select("user_id", "session_id").distinct().count()
     assert web_sessions.session_rankings_nested(spark, folder).count() == sessions
+
+
+def test_registered_tables_are_queryable_and_keep_empty_text(spark):
+    folder = data_dir("sf0.01")
+    listed = {r.table: r.rows for r in profiles.register_catalog_tables(spark, folder).collect()}
+    views = spark.read.parquet(f"{folder}/page_views.parquet")
+    assert listed["visits"] == listed["visits_text"] == views.count()
+    assert spark.sql("SELECT count(*) FROM visits WHERE page IS NULL").first()[0] == 0
+    assert spark.sql("SELECT count(*) FROM visits WHERE page = ''").first()[0] == views.where("page = ''").count()
+    assert listed["aitems"] == certification.snapshot_avro_job(spark, folder).count()
+    assert spark.sql("SELECT count(*) FROM pitems").first()[0] == listed["pitems"]
