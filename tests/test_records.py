@@ -77,3 +77,13 @@ def test_declared_defaults_only(spark):
     assert r.status == "P" and r.attributes[0].int == 7 and r.attributes[0].name is None
     r = fill_record_defaults(df, {"attributes.int": 7}).first()
     assert r.status == "" and r.attributes[0].int == 7 and r.attributes[0].name == ""
+
+
+def test_protobuf_reader_projects_requested_fields_in_order(spark):
+    df = spark.createDataFrame([("u", 5, "k", "v", None), ("w", -3, "n", None, None)],
+                               "serial_num string, seq bigint, name string, value string, int int")
+    dst = new_folder(spark, "pb")
+    write_protobuf(df, dst, DESC, ATTRIBUTE_MESSAGE)
+    back = read_protobuf(spark, dst, DESC, ATTRIBUTE_MESSAGE, columns=["seq", "serial_num"])
+    assert back.columns == ["seq", "serial_num"]
+    assert sorted(tuple(r) for r in back.collect()) == [(-3, "w"), (5, "u")]
