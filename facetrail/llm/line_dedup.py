@@ -81,6 +81,12 @@ def deduplicate_lines(docs: DataFrame, length: int = 3) -> DataFrame:
                     F.col("n_removed").alias("removed_lines")))
 
 
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated passages and without the documents of which nothing else was left; n_chars follows the text."""
+    left = deduplicate_lines(docs).where((F.col("removed_lines") == 0) | ~F.col("text").rlike(BLANK.replace("^", r"\A").replace("$", r"\z")))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
 def deduplicate_corpus_lines(spark: SparkSession, tables: str) -> DataFrame:
     """All documents without the three-line passages that earlier documents hold."""
     return deduplicate_lines(corpus(spark, tables).select("doc_id", "text"))

@@ -114,24 +114,15 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def mix(docs: DataFrame, sources: Column, share: float = 1.5, weights: tuple = (3, 1, 2), most_repeats: int = 2,
-        seed: int = 0) -> DataFrame:
-    """How often the mix takes each document.
-
-    ``docs`` needs doc_id and text; ``sources`` is an array of the sources
-    that a row belongs to (null may be one).  Sources weigh ``weights`` in
-    turn, by code point with null last, and share ``share`` times the words
-    of the corpus.  Returns doc_id, text_key, sources, size, repeats, taken (size times
-    repeats) and, for a document's first source, source_size and target.
-    Rows with the same id and text are taken alike.  An empty text is taken
-    once.  Patterns and quotas pass through the driver: they are a
-    configuration, one number per source, and do not grow with the corpus.
-    """
+def placed(docs: DataFrame, sources: Column, seed: int) -> DataFrame:
+    """``docs`` with text_key, pattern (its sources, sorted) and place (0 to 1) in the seeded order, in a struct ``mix``."""
     key = text_key()
-    place = F.expr(f"shiftrightunsigned(xxhash64({int(seed)}L, doc_id, text_key), 11) / {float(1 << 53)}D")
-    names = F.array_sort(F.array_distinct(sources))
-    sized = written(docs.select("doc_id", key.alias("text_key"), names.alias("pattern"), word_count().alias("size"))
-                    .withColumn("place", place), "document-words")
+    place = F.expr(f"shiftrightunsigned(xxhash64({int(seed)}L, doc_id, xxhash64(text)), 11) / {float(1 << 53)}D")
+    return docs.withColumn("mix", F.struct(key.alias("text_key"), F.array_sort(F.array_distinct(sources)).alias("pattern"), place.alias("place")))
+
+
+def quotas(sized: DataFrame, share: float, weights: tuple, most_repeats: int) -> DataFrame:
+    """One row per pattern: how often its documents are taken (``rounds``), and up to which place once more (``cut``)."""
     groups = sized.groupBy("pattern").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
     patterns = {tuple(g.pattern or ()): g.size for g in groups}
     sizes: dict = {}
@@ -148,14 +139,44 @@ def mix(docs: DataFrame, sources: Column, share: float = 1.5, weights: tuple = (
         rounds, extra = divmod(taken[p], g.size) if g.size else (1, 0)
         first = (sizes[p[0]], targets[p[0]]) if p else (0, 0.0)
         plan.append((g.pattern, g.docs, rounds, extra, *first))
-    wanted = docs.sparkSession.createDataFrame(
+    wanted = sized.sparkSession.createDataFrame(
         plan, "pattern array<string>, docs long, rounds long, extra long, source_size long, target double")
     cut = written(cuts(sized, wanted.select("pattern", "docs", "extra")), "mix-cuts")
-    quotas = wanted.join(cut, "pattern", "left").select(F.col("pattern").alias("quota"), "rounds", "source_size", "target", "cut")
-    repeats = F.col("rounds") + F.coalesce(F.col("place") <= F.col("cut"), F.lit(False)).cast("long")
-    return (sized.join(F.broadcast(quotas), F.col("pattern").eqNullSafe(F.col("quota")))
-            .select("doc_id", "text_key", F.col("pattern").alias("sources"), "size", "source_size", "target",
-                    repeats.alias("repeats"), (F.col("size") * repeats).alias("taken")))
+    return wanted.join(cut, "pattern", "left").select(F.col("pattern").alias("quota"), "rounds", "source_size", "target", "cut")
+
+
+REPEATS = "rounds + coalesce(cast(mix.place <= cut as bigint), 0)"
+
+
+def mix(docs: DataFrame, sources: Column, share: float = 1.5, weights: tuple = (3, 1, 2), most_repeats: int = 2,
+        seed: int = 0) -> DataFrame:
+    """How often the mix takes each document.
+
+    ``docs`` needs doc_id and text; ``sources`` is an array of the sources
+    that a row belongs to (null may be one).  Sources weigh ``weights`` in
+    turn, by code point with null last, and share ``share`` times the words
+    of the corpus.  Returns doc_id, sources, size, repeats, taken (size times
+    repeats) and, for a document's first source, source_size and target.
+    Rows with the same id and text are taken alike.  Patterns and quotas pass
+    through the driver: they are a configuration, one number per source, and
+    do not grow with the corpus.
+    """
+    sized = written(placed(docs, sources, seed).select("doc_id", "mix", word_count().alias("size")), "document-words")
+    wanted = quotas(sized.select("mix.pattern", "mix.place", "size"), share, weights, most_repeats)
+    return (sized.join(F.broadcast(wanted), F.col("mix.pattern").eqNullSafe(F.col("quota")))
+            .withColumn("repeats", F.expr(REPEATS))
+            .select("doc_id", F.col("mix.pattern").alias("sources"), "size", "source_size", "target", "repeats",
+                    (F.col("size") * F.col("repeats")).alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, sources: Column, share: float = 1.5, weights: tuple = (3, 1, 2), most_repeats: int = 2,
+                    seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, as ``mix`` decides."""
+    keyed = placed(docs.select(F.struct("*").alias("row"), "doc_id", "text", sources.alias("sources")), F.col("sources"), seed)
+    sized = written(keyed.select("mix.pattern", "mix.place", word_count().alias("size")), "document-words")
+    wanted = quotas(sized, share, weights, most_repeats)
+    return (keyed.join(F.broadcast(wanted), F.col("mix.pattern").eqNullSafe(F.col("quota")))
+            .select("row", F.explode(F.expr(f"array_repeat(0, cast({REPEATS} as int))"))).select("row.*"))
 
 
 def mix_corpus(spark: SparkSession, tables: str) -> DataFrame:

@@ -190,8 +190,8 @@ def join_by_ngrams(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     ``docs`` needs doc_id and text.  Two texts link when ``percent`` of the
     union of their distinct n-grams is in both; A-Z count as a-z.  Returns
-    doc_id, text_key, n_shingles, component_id (the smallest doc_id reachable by links)
-    and n_links (rows linked with this one).  A text of fewer than n words
+    doc_id, text_key, n_shingles, component_id (the smallest doc_id reachable by links),
+    n_links (rows linked with this one) and first (whether id and text are those of the group's first row).  A text of fewer than n words
     has one n-gram, all of it; a null or blank text has none and no links.
     Rows that share an id keep their own links.
     """
@@ -207,21 +207,31 @@ def join_by_ngrams(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
              .select("task", "side", "copies", "text"))
     edges = written(texts.groupBy("task").applyInArrow(lambda t: overlaps(t, n, percent), "a binary, b binary, links long"), "ngram-links")
     linked = connected_components(edges.select("a", "b"), "link-components").join(
-        sets.select(F.col("digest").alias("node"), "first_id"), "node")
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = (linked.join(smallest, "root").select("node", "component_id")
+        sets.select(F.col("digest").alias("node"), "first_id", "sample"), "node")
+    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"), F.min("sample").alias("group_first"))
+    groups = (linked.join(smallest, "root").select("node", "component_id", "group_first")
               .join(edges.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left"))
     placed = written(sets.join(groups, F.col("digest") == F.col("node"), "left").select(
         F.col("digest").alias("set"), F.coalesce("component_id", "first_id").alias("component_id"),
+        F.coalesce("group_first", "sample").alias("group_first"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")), "ngram-groups")
     return (signed.join(placed, F.col("digest") == F.col("set"), "left")
             .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-                    F.coalesce("links", F.lit(0)).alias("n_links")))
+                    F.coalesce("links", F.lit(0)).alias("n_links"),
+                    F.coalesce(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key") == F.col("group_first"), F.lit(True)).alias("first")))
+
+
+def keep_first_of_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the first document of each group of near-duplicates; a repeated row stays once."""
+    place = F.struct(F.col("doc_id").cast("long").alias("id"), F.col("text_key"))
+    firsts = join_by_ngrams(docs).where("first").select(place.alias("place")).distinct()
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("id"), text_key().alias("text_key")).alias("place"))
+    return keyed.join(firsts, "place", "left_semi").dropDuplicates(["place"]).select("row.*")
 
 
 def join_corpus_by_ngrams(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word n-grams."""
-    return join_by_ngrams(corpus(spark, tables), n=4, percent=85).drop("text_key")
+    return join_by_ngrams(corpus(spark, tables), n=4, percent=85).drop("text_key", "first")
 
 
 ship_by_value(__name__)

@@ -60,17 +60,17 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * strength, (1 - mean) * strength
 
 
-def judge(docs: DataFrame, host: str = "source", most_failed: float = 0.8) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", most_failed: float = 0.8, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The measures of every document and the verdicts ``base_failed`` and ``kept``.
 
-    ``docs`` needs doc_id, text and the host column; the result has one row
-    per row of it, without the text.  A document fails by itself with fewer
+    ``docs`` needs text, the host column and the ``carried`` columns, which the
+    result has as the struct ``row``, one per row of ``docs``.  A document fails by itself with fewer
     than 50 words or when over half of them are repeated.  A document that
     passes is still rejected when its host's shrunk failure rate exceeds
     ``most_failed``.  A null host is a host of its own.
     """
     measured = written(
-        measures(docs.select("doc_id", F.col(host).alias("host"), "text")).drop("text")
+        measures(docs.select(F.struct(*carried).alias("row"), F.col(host).alias("host"), "text")).drop("text")
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS)
                     | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))), "quality-measures")
     hosts = written(measured.groupBy("host").agg(F.count("*").alias("docs"), F.count_if("base_failed").alias("failed")),
@@ -82,6 +82,11 @@ def judge(docs: DataFrame, host: str = "source", most_failed: float = 0.8) -> Da
             .withColumn("kept", ~F.col("base_failed") & (F.col("host_failure_rate") <= most_failed)))
 
 
+def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that the rules keep."""
+    return judge(docs, host, carried=tuple(docs.columns)).where("kept").select("row.*")
+
+
 def judge_corpus(spark: SparkSession, tables: str) -> DataFrame:
     """Quality measures and verdicts of all documents, with their source as the host."""
-    return judge(corpus(spark, tables))
+    return judge(corpus(spark, tables)).select("row.doc_id", "*").drop("row")

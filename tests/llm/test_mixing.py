@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from facetrail.llm.mixing import mix, route, targets_by_weight
+from facetrail.llm.mixing import mix, mixed_documents, route, targets_by_weight
 from tests.llm.corpora import frame, rows
 
 
@@ -37,6 +37,8 @@ def test_sources_come_near_their_targets(spark):
         taken[r.sources[0]] += r.taken
         target[r.sources[0]] = r.target
     assert len(target) == 7 and all(abs(taken[s] - target[s]) <= 37 for s in target)
+    repeated = Counter(r.doc_id for r in mixed_documents(docs, F.array("source")).collect())
+    assert repeated == Counter({r.doc_id: r.repeats for r in got if r.repeats})
     assert sorted(got, key=str) == sorted(mix(docs.repartition(5), F.array("source")).collect(), key=str)
 
 

@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from facetrail.llm.quality_rules import judge
+from facetrail.llm.quality_rules import judge, keep_good
 from tests.llm.corpora import frame, rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -19,7 +19,7 @@ def measured(text):
 
 def test_measures_match_brute_force(spark):
     data = rows(n=80) + [(900, "a | b & c # é " * 20, None, "web", 1, "", 1), (901, " ".join(map(str, range(60))), None, "web", 1, "", 1)]
-    got = judge(frame(spark, data)).drop("host_failure_rate").collect()
+    got = judge(frame(spark, data)).select("row.doc_id", "*").collect()
     fields = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     expected = Counter()
     for r in data:
@@ -34,7 +34,8 @@ def test_a_failing_host_is_rejected_and_a_small_one_is_not(spark):
     data = [(i, good if i % 100 == 0 else bad, None, "spam.example", 1, "", 1) for i in range(1000)]
     data += [(2000 + i, good, None, f"host{i % 30}", 1, "", 1) for i in range(900)]
     data += [(4000, good, None, "new.example", 1, "", 1), (4001, bad, None, "new.example", 1, "", 1)]
-    kept = {r.doc_id: r.kept for r in judge(frame(spark, data)).collect()}
+    kept = {r.row.doc_id: r.kept for r in judge(frame(spark, data)).collect()}
+    assert {r.doc_id for r in keep_good(frame(spark, data)).collect()} == {i for i, k in kept.items() if k}
     assert not kept[0] and kept[4000] and not kept[4001] and all(kept[2000 + i] for i in range(900))
 
 
