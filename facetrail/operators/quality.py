@@ -21,10 +21,11 @@ def validate_attribute_lines(lines: DataFrame) -> DataFrame:
     ``empty_serial``; empty third field ``empty_name``.  Good lines carry
     serial_num, seq, name and value (empty value as null) and a null reason;
     bad lines carry only the reason.  Columns: file, line_no, serial_num,
-    seq, name, value, reason.
+    seq, name, value, reason.  ``line_no`` is null for lines without one, such
+    as those of plain text files.
     """
     parts = split_limited(F.col("line"), ",", 4)
-    p = lines.where(F.col("line") != "").select("file", "line_no", "line", parts.alias("_p"))
+    p = lines.where(F.col("line") != "").withColumn("_p", parts)
     seq = strict_long(field(F.col("_p"), 1))
     reason = (
         F.when(F.size("_p") < 4, F.lit("missing_field"))
@@ -33,10 +34,11 @@ def validate_attribute_lines(lines: DataFrame) -> DataFrame:
         .when(field(F.col("_p"), 2) == "", F.lit("empty_name"))
     )
     good = reason.isNull()
+    number = F.col("line_no") if "line_no" in lines.columns else F.lit(None).cast("bigint").alias("line_no")
     v = field(F.col("_p"), 3)
     return p.select(
         "file",
-        "line_no",
+        number,
         F.when(good, field(F.col("_p"), 0)).alias("serial_num"),
         F.when(good, seq).alias("seq"),
         F.when(good, field(F.col("_p"), 2)).alias("name"),
@@ -46,6 +48,18 @@ def validate_attribute_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_by_verdict(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checked lines as two tables: good ones typed, and bad ones as text with the reason."""
+    good = checked.where("reason is null").select("file", "line_no", "serial_num", "seq", "name", "value")
+    return good, checked.where("reason is not null").select("file", "line_no", "line", "reason")
+
+
+def join_verdicts(good: DataFrame, bad: DataFrame) -> DataFrame:
+    """The verdict of every line from the two tables; bad lines have no typed fields."""
+    both = good.unionByName(bad, allowMissingColumns=True)
+    return both.select("file", "line_no", "serial_num", "seq", "name", "value", "reason")
+
+
 def normalize_attribute_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Lenient clean-up: split at every comma, keep four fields, upper-case
     the name; a line with fewer fields becomes ``UNKNOWN, 0, N/A, N/A``.

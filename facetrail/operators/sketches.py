@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from facetrail.workspace import spread_for_python
 
 
 def approx_distinct_per_group(df: DataFrame, group: str | Sequence[str], col: str, out: str,
@@ -50,27 +49,20 @@ def frequent_items(df: DataFrame, col: str, out: str, min_share: float, counters
     by at most N / (counters + 1), N being the row count.  Values whose
     estimate reaches ``min_share`` of N are reported.
     """
-    schema = StructType([StructField(col, StringType()), StructField(out, LongType()),
-                         StructField("_rows", LongType())])
+    schema = StructType([StructField(col, StringType()), StructField(out, LongType())])
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
-        rows = 0
         for b in batches:
-            rows += len(b)
             vc = b[col].value_counts(dropna=False)
             acc = acc.add(vc, fill_value=0).astype("int64")
             if len(acc) > 4 * counters:
                 acc = _misra_gries(acc, counters)
         acc = _misra_gries(acc, counters)
-        res = pd.DataFrame({col: acc.index.astype(object), out: acc.to_numpy(dtype="int64"),
-                            "_rows": pd.Series([0] * len(acc), dtype="int64")})
-        yield pd.concat([res, pd.DataFrame({col: [None], out: [0], "_rows": [rows]})], ignore_index=True)
-
-    summaries = spread_for_python(df.select(col)).mapInPandas(summarize, schema)
-    total = summaries.select(F.sum("_rows")).scalar()
-    merged = summaries.where(F.col("_rows") == 0).groupBy(col).agg(F.sum(out).alias(out))
-    return merged.where(F.col(out) >= F.lit(min_share) * total)
+        yield pd.DataFrame({col: acc.index.astype(object), out: acc.to_numpy(dtype="int64")})
+
+    merged = df.select(col).mapInPandas(summarize, schema).groupBy(col).agg(F.sum(out).alias(out))
+    return merged.where(F.col(out) >= F.lit(min_share) * df.count())
 
 
 from facetrail.worker_code import ship_by_value

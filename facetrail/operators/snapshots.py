@@ -39,17 +39,13 @@ def distinct_changes(attrs: DataFrame, key: str = "serial_num", seq: str = "seq"
 def check_unique_events(events: DataFrame, key: str | Sequence[str] = "serial_num") -> DataFrame:
     """Pass the events through, failing the job if a key has two or more.
 
-    The count is a window over the key, so the events come out already
-    partitioned by it, ready for the joins that follow.
+    An aggregate keeps one event and the count per key, so the rows of a key
+    that repeats very often are never brought together.
     """
     keys = _cols(key)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return (
-        events.withColumn("_events_per_key", n)
-        .where(fail_unless(F.col("_events_per_key") <= 1,
-                           F.concat(F.lit("more than one event for "), F.concat_ws(",", *[F.col(k) for k in keys]))))
-        .drop("_events_per_key")
-    )
+    found = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct(*events.columns)).alias("_event"))
+    message = F.concat(F.lit("more than one event for "), F.concat_ws(",", *[F.col(k) for k in keys]))
+    return found.where(fail_unless(F.col("_n") <= 1, message)).select("_event.*")
 
 
 def repeated_events(events: DataFrame, key: str = "serial_num") -> DataFrame:
@@ -111,6 +107,28 @@ def attributes_as_of(events: DataFrame, attrs: DataFrame, key: str = "serial_num
     )
 
 
+def attributes_as_of_one(events: DataFrame, attrs: DataFrame, key: str = "serial_num", seq: str = "seq",
+                         name: str = "name", value: str = "value", as_of: str = "as_of", latest: str | None = None, salts: int = 16) -> DataFrame:
+    """``attributes_as_of`` for events of which no entity has more than one.
+
+    With one cutoff per entity the latest value is an aggregate, partly done
+    before its shuffle.  The join to the cutoffs deals each entity's changes
+    over ``salts`` tasks, so neither an entity nor a history is ever in one.
+    ``latest`` names a column for the value of the last change of all.
+    """
+    salt = F.pmod(F.xxhash64(name, seq, value), F.lit(salts)).cast("int")
+    cutoffs = events.select(F.struct(*events.columns).alias("_event"), key, F.col(seq).alias("_until"),
+                            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    change = F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))
+    best = [F.max(F.when(F.col(seq) <= F.col("_until"), change)).alias("_held")]
+    if latest:
+        best.append(F.max(change).alias("_latest"))
+    values = [F.col(f"{c}.v").alias(out) for c, out in (("_held", as_of), ("_latest", latest)) if out]
+    held = attrs.select(key, seq, name, value).withColumn("_salt", salt).join(cutoffs, [key, "_salt"])
+    return (held.groupBy("_event", name).agg(*best)
+            .select("_event.*", name, *values))
+
+
 def entries_to_map(name: Column, val: Column) -> Column:
     """Aggregate (name, value) pairs into a map sorted by name; null values are left out."""
     return F.map_from_entries(
@@ -130,12 +148,16 @@ def snapshot_as_of(events: DataFrame, attrs: DataFrame, key: str = "serial_num",
     * ``on_multiple='error'`` fails the job when an entity has two events;
       ``'each'`` gives one snapshot per event row.
     """
+    columns = events.columns
     if on_multiple == "error":
-        events = check_unique_events(events, key)
-    elif on_multiple != "each":
+        per_name = attributes_as_of_one(check_unique_events(events, key), attrs, key, seq, name, value, as_of="_as_of")
+    elif on_multiple == "each":
+        events = events.withColumn("_row", F.monotonically_increasing_id())  # equal events stay apart
+        per_name = attributes_as_of(events, attrs, key, seq, name, value, as_of="_as_of")
+    else:
         raise ValueError("on_multiple must be 'error' or 'each'")
-    per_name = attributes_as_of(events, attrs, key, seq, name, value, as_of="_as_of")
-    return per_name.groupBy(*events.columns).agg(entries_to_map(F.col(name), F.col("_as_of")).alias(map_col))
+    snapshots = per_name.groupBy(*events.columns).agg(entries_to_map(F.col(name), F.col("_as_of")).alias(map_col))
+    return snapshots.select(*columns, map_col)
 
 
 def latest_attributes(attrs: DataFrame, key: str = "serial_num", seq: str = "seq", name: str = "name",

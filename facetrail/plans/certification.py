@@ -18,7 +18,7 @@ from facetrail.operators.sketches import approx_distinct_per_group
 from facetrail.plans.sql_common import ATTRS_CTE, EVENTS_CTE, SNAPSHOT_ENTRIES_CTE
 from facetrail.sources.avro import SNAPSHOT_SCHEMA, read_avro, write_avro
 from facetrail.sources.text import (parse_attribute_lines as parse_attr_text, parse_event_lines as parse_event_text,
-                                    parse_retest_lines, read_landed, serial_of_line)
+                                    parse_retest_lines, read_attribute_log, read_event_log, read_landed, serial_of_line)
 from facetrail.workspace import new_folder
 
 
@@ -85,19 +85,17 @@ FROM retest_lines"""
 def quarantine_attribute_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Validate repair-station uploads without failing on bad lines.
 
-    One pass writes good lines to a typed table and bad lines, with their
-    text and reason, to a quarantine table (the two are partitions of one
-    write).  Returns the verdict of every non-empty line, read back.
+    Good lines go to a typed table and bad lines, with their text and reason,
+    to a quarantine table.  Returns the verdict of every non-empty line, read
+    back from both.
     """
     checked = quality.validate_attribute_lines(read_landed(spark, root, "attribute_uploads"))
     out = new_folder(spark, "uploads")
-    (checked.withColumn("outcome", F.when(F.col("reason").isNull(), "good").otherwise("quarantine"))
-     .write.partitionBy("outcome").parquet(out))
-    back = spark.read.parquet(out)
-    good = back.where(F.col("outcome") == "good")
-    bad = back.where(F.col("outcome") == "quarantine")
-    cols = ["file", "line_no", "serial_num", "seq", "name", "value", "reason"]
-    return good.select(*cols).unionByName(bad.select(*cols))
+    tables = []
+    for name, part in zip(("good", "quarantine"), quality.split_by_verdict(checked)):
+        part.write.parquet(f"{out}/{name}")
+        tables.append(spark.read.schema(part.schema).parquet(f"{out}/{name}"))
+    return quality.join_verdicts(*tables)
 
 
 QUARANTINE_ATTRIBUTE_UPLOADS_SQL = """
@@ -132,6 +130,13 @@ def write_snapshots(spark: SparkSession, root: str, dst: str, compression: str |
     return dst
 
 
+def snapshot_logs(spark: SparkSession, attribute_log: str, event_log: str, dst: str) -> str:
+    """Snapshots of the units in two text logs, written as Avro at ``dst``."""
+    found = snapshots.snapshot_as_of(read_event_log(spark, event_log), read_attribute_log(spark, attribute_log), on_multiple="error")
+    write_avro(found.select("serial_num", "status", "seq", "attributes"), dst, schema=SNAPSHOT_SCHEMA, compression="deflate")
+    return dst
+
+
 def snapshot_avro_job(spark: SparkSession, root: str) -> DataFrame:
     """Flagship job: unit snapshots at certification, written as Avro and read back."""
     dst = write_snapshots(spark, root, new_folder(spark, "snapshots"))
@@ -199,7 +204,7 @@ def status_by_attribute_value(spark: SparkSession, root: str) -> DataFrame:
     building and exploding snapshot maps.
     """
     events = snapshots.check_unique_events(load_events(spark, root))
-    held = snapshots.attributes_as_of(events, load_attributes(spark, root), as_of="value").where(
+    held = snapshots.attributes_as_of_one(events, load_attributes(spark, root), as_of="value").where(
         F.col("value").isNotNull())
     st = F.col("status")
     return held.groupBy("name", "value").agg(
@@ -219,11 +224,9 @@ FROM entries GROUP BY name, value"""
 
 def changed_since_event(spark: SparkSession, root: str) -> DataFrame:
     """Attributes whose current value differs from the value at certification."""
-    attrs = load_attributes(spark, root)
-    at_event = snapshots.attributes_as_of(load_events(spark, root), attrs, as_of="at_event")
-    latest = snapshots.latest_attributes(attrs).select("serial_num", "name", F.col("value").alias("latest"))
-    joined = at_event.join(latest, on=["serial_num", "name"])
-    return joined.where(~F.col("at_event").eqNullSafe(F.col("latest"))).select(
+    events = snapshots.check_unique_events(load_events(spark, root))
+    held = snapshots.attributes_as_of_one(events, load_attributes(spark, root), as_of="at_event", latest="latest")
+    return held.where(~F.col("at_event").eqNullSafe(F.col("latest"))).select(
         "serial_num", "name", "at_event", "latest")
 
 

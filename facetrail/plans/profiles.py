@@ -119,17 +119,17 @@ FROM lines l"""
 
 
 def verticalize_profiles_job(spark: SparkSession, root: str) -> DataFrame:
-    """Bracket-map profile lines to one comma text line per entry, read back.
+    """Bracket-map profiles written as one comma text line per entry; returns the entries.
 
-    A null value is written as an empty field, so it reads back as empty text.
+    The text has an empty field for a null value; the rows returned keep the null.
     """
     long = unpivot_map(parse_bracket_profiles(spark, root).select("serial_num", "status", "attrs"), "attrs")
     dst = new_folder(spark, "vertical")
     write_delimited(long, dst)
-    return read_delimited(spark, dst, "serial_num string, status string, name string, value string")
+    return long
 
 
-VERTICALIZE_SQL = f"WITH {BRACKET_ENTRIES_CTE} SELECT serial_num, status, name, coalesce(value, '') AS value FROM entries"
+VERTICALIZE_SQL = f"WITH {BRACKET_ENTRIES_CTE} SELECT serial_num, status, name, value FROM entries"
 
 
 def register_catalog_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -144,14 +144,14 @@ def register_catalog_tables(spark: SparkSession, root: str) -> DataFrame:
 
     visits_dir = new_folder(spark, "visits-text")
     write_delimited(load_views(spark, root), visits_dir)
-    register_external(spark, "visits_text", visits_dir, "text")
+    register_external(spark, "visits_text", visits_dir, "text", replace=True)
     register_view(read_delimited(spark, visits_dir, "user_id string, session_id string, page string, time bigint"),
                   "visits")
     prof_dir = new_folder(spark, "hitems-text")
     read_landed(spark, root, "item_profiles").select("line").write.text(prof_dir)
     register_view(parse_map_text(spark.read.text(prof_dir).withColumnRenamed("value", "line")), "hitems")
     snap_dir = write_snapshots(spark, root, new_folder(spark, "aitems"))
-    register_external(spark, "aitems", snap_dir, AVRO)
+    register_external(spark, "aitems", snap_dir, AVRO, replace=True)
     hist_dir = new_folder(spark, "pitems")
     write_history_records(spark, read_landed(spark, root, "attribute_lines"), hist_dir)
     register_view(fill_record_defaults(read_history_messages(spark, hist_dir)), "pitems")

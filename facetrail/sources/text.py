@@ -173,9 +173,12 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", compression: str |
     """Write headerless, unquoted delimited lines; a null becomes an empty field.
 
     Fields are joined with ``concat_ws`` and written as plain text, so no
-    quoting is ever added.
+    quoting is ever added.  A separator inside any field but the last would
+    shift the fields when read back, and fails the job.
     """
     cols = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    inner = F.concat(F.lit(""), *cols[:-1])
+    df = df.where(fail_unless(~F.contains(inner, F.lit(sep)), F.concat(F.lit("separator inside a field: "), inner)))
     writer = df.select(F.concat_ws(sep, *cols).alias("value")).write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)

@@ -30,6 +30,14 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path)
 
 
+def two_table_writer(path: str, first: str, second: str, split) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch to two tables below ``path``; ``split`` makes them from the batch."""
+    def write(df: DataFrame, batch_id: int) -> None:
+        for name, part in zip((first, second), split(df)):
+            part.write.mode("overwrite").parquet(f"{path}/{name}/batch_id={batch_id}")
+    return write
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep, for each key, the row written by the highest batch."""
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
@@ -44,12 +52,9 @@ def latest_group(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_top", top).where(F.col("batch_id") == F.col("_top")).drop("_top", "batch_id")
 
 
-def run_until_caught_up(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait for an ``availableNow`` query to process everything landed so far."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not catch up in {timeout_s}s")
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Wait, however long it takes, for an ``availableNow`` query to process everything landed so far."""
+    query.awaitTermination()
     err = query.exception()
     if err is not None:
         raise err

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from facetrail.operators.history import count_by_seq
-from facetrail.operators.quality import validate_attribute_lines
+from facetrail.operators.quality import join_verdicts, split_by_verdict, validate_attribute_lines
 from facetrail.operators.reshape import pivot_to_map
 from facetrail.operators.snapshots import snapshot_as_of
 from facetrail.plans.sql_common import ATTRS_CTE
 from facetrail.sources.text import parse_attribute_lines, parse_event_lines, serial_of_line
 from facetrail.streaming.sinks import (batch_folder_writer, latest_group, latest_per_key, read_batches,
-                                       run_until_caught_up)
+                                       run_until_caught_up, two_table_writer)
 
 LANDED_SCHEMA = "file string, line_no bigint, line string"
 VIEWS_SCHEMA = "user_id string, session_id string, page string, time bigint"
@@ -125,16 +125,16 @@ def session_pivot_table(spark: SparkSession, state: str) -> DataFrame:
 
 def run_quarantine_uploads(spark: SparkSession, source: str, state: str, max_files: int = 4,
                            trigger: dict | None = None, state_partitions: int | None = None):
-    """Validate uploads as they land; good and bad lines go to two partitions of each batch."""
+    """Validate uploads as they land; good lines go to a typed table, bad ones to a quarantine table."""
     checked = validate_attribute_lines(landed_stream(spark, source, max_files=max_files))
-    tagged = checked.withColumn("outcome", F.when(F.col("reason").isNull(), "good").otherwise("quarantine"))
-    return _start(tagged, state, "quarantine_uploads", "append", partition_by=["outcome"], trigger=trigger,
-                  state_partitions=state_partitions)
+    return _start(checked, state, "quarantine_uploads", "append", trigger=trigger, state_partitions=state_partitions,
+                  sink=two_table_writer(f"{state}/sink", "good", "quarantine", split_by_verdict))
 
 
 def quarantine_table(spark: SparkSession, state: str) -> DataFrame:
-    sink = spark.read.parquet(f"{state}/sink")
-    return sink.select("file", "line_no", "serial_num", "seq", "name", "value", "reason")
+    """The verdict of every line so far."""
+    return join_verdicts(spark.read.parquet(f"{state}/sink/good").drop("batch_id"),
+                         spark.read.parquet(f"{state}/sink/quarantine").drop("batch_id"))
 
 
 # ------------------------------------------------------------ page dwell

@@ -9,7 +9,6 @@ has to be deleted.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,25 +36,3 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared root that no other run uses (not yet created)."""
     root = shared_root(spark).rstrip("/")
     return f"{root}/facetrail/{label}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local-mode path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
-def spread_for_python(df):
-    """Round-robin a DataFrame over the cluster's parallelism when it has
-    fewer partitions than that, before a CPU-heavy Python step.
-
-    Large inputs already arrive in many splits and pass through unchanged,
-    so the extra shuffle only ever moves small inputs.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
