@@ -190,7 +190,8 @@ def score_labelled_corpus(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.max(F.col("toxic").cast("int")).alias("label"))
     share = min(1.0, MOST_LABELLED / max(1, known.count()))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20))
-    labelled = docs.select("doc_id", "text").join(known.where(draw < int(share * (1 << 20))), "doc_id")
+    # MOST_LABELLED bounds what is broadcast here.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(known.where(draw < int(share * (1 << 20)))), "doc_id")
     model = train(labelled, F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(4)))
     return score(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
 
