@@ -32,6 +32,8 @@ from facetrail.worker_code import ship_by_value
 BANDS, BAND_ROWS = 32, 5
 #: Documents and n-grams that one cell of a cluster holds at most, on average.
 CELL_DOCS, CELL_NGRAMS = 2000, 1_000_000
+#: Values of the filter that keeps texts without near copies out of a shuffle; it never has more rows.
+FILTER_SLOTS = 1 << 20
 
 
 def ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -202,7 +204,12 @@ def join_by_ngrams(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     members = written(clusters(signed).join(sets, "digest")
                       .select("digest", "cluster", "n_shingles", "copies", "sample.doc_id", "sample.text_key"), "cluster-members")
     tasks = written(with_cells(members, percent), "cluster-tasks")
+    # Most texts have no near copy.  A filter of fixed size keeps many of them
+    # out of the shuffle; what it lets through by chance drops out in the join.
+    slot = F.pmod(F.col("own_key"), F.lit(FILTER_SLOTS))
+    slots = written(tasks.select(F.col("text_key").alias("own_key")).select(slot.alias("slot")).distinct(), "candidate-slots")
     texts = (docs.select(F.col("doc_id").cast("long").alias("own_id"), text_key().alias("own_key"), "text")
+             .withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
              .join(tasks, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_key") == F.col("text_key")))
              .select("task", "side", "copies", "text"))
     edges = written(texts.groupBy("task").applyInArrow(lambda t: overlaps(t, n, percent), "a binary, b binary, links long"), "ngram-links")
