@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetrail.llm.store import corpus
+from facetrail.llm.words import text_runs
 from facetrail.worker_code import ship_by_value
 
 #: Encoded chunks of text that a task remembers; it starts anew beyond.
-CHUNKS_KEPT = 600_000
+CHUNKS_KEPT = 200_000
 TO_SPACE = dict.fromkeys(range(9, 14), " ")
 
 
@@ -157,16 +158,6 @@ class Encoder:
         return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
 
 
-def text_runs(texts: list[str], most: int = 1 << 23) -> Iterator[tuple[int, int]]:
-    """Consecutive rows of about ``most`` characters together."""
-    lo = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= most or i == len(texts) - 1:
-            yield lo, i + 1
-            lo, size = i + 1, 0
-
-
 def with_column(batch: pa.RecordBatch, lo: int, hi: int, name: str, values: pa.Array) -> pa.RecordBatch:
     """Rows ``lo:hi`` of a batch with one more column."""
     return pa.RecordBatch.from_arrays([*batch.slice(lo, hi - lo).columns, values], [*batch.schema.names, name])
@@ -190,7 +181,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
         for batch in batches:
             texts = batch.column(0).fill_null("").to_pylist()
             rest = pa.RecordBatch.from_arrays(batch.columns[1:], names)
-            for lo, hi in text_runs(texts):
+            for lo, hi in text_runs(texts, 1 << 22):
                 found = encoder.encode(texts[lo:hi])
                 ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))

@@ -33,11 +33,11 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from facetrail.llm.store import corpus, text_key, written
-from facetrail.llm.words import mix
+from facetrail.llm.words import mix, text_runs
 from facetrail.worker_code import ship_by_value
 from facetrail.workspace import new_folder
 
-PIECES_KEPT = 600_000
+PIECES_KEPT = 400_000
 SLOT = np.dtype([("mark", "<u4"), ("first", "<u4"), ("end", "<u4")])
 SECTIONS = ("ids", "offsets", "keys", "bits", "levels", "slots")
 
@@ -219,8 +219,10 @@ def write_shards(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0,
                 path = f"{folder}/ids-{uuid.uuid4().hex}.bin"
                 shard = ShardWriter(path, "<u2" if len(encoder.opens) <= 1 << 16 else "<u4")
                 first = batch.slice(0, 1)
-            for key, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").fill_null("").to_pylist()) if len(batch) else ()):
-                shard.add(key, np.append(ids, np.uint32(end_id)))
+            keys, texts = batch.column("doc_id").to_pylist(), batch.column("text").fill_null("").to_pylist()
+            for lo, hi in text_runs(texts, 1 << 22):
+                for key, ids in zip(keys[lo:hi], encoder.encode(texts[lo:hi])):
+                    shard.add(key, np.append(ids, np.uint32(end_id)))
         if shard is not None:
             shard.close()
             yield pa.RecordBatch.from_arrays(

@@ -41,6 +41,16 @@ def text_buffers(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[
         lo = hi
 
 
+def text_runs(texts: list[str], most: int = 1 << 23) -> Iterator[tuple[int, int]]:
+    """Consecutive rows of about ``most`` characters together."""
+    lo = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= most or i == len(texts) - 1:
+            yield lo, i + 1
+            lo, size = i + 1, 0
+
+
 class Words:
     """Words of some rows: ``of_row[i]:of_row[i + 1]`` are those of row i; start and end are byte offsets."""
 
