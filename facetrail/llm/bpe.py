@@ -27,7 +27,7 @@ from facetrail.llm.words import text_runs
 from facetrail.worker_code import ship_by_value
 
 #: Encoded chunks of text that a task remembers; it starts anew beyond.
-CHUNKS_KEPT = 200_000
+CHUNKS_KEPT = 300_000
 TO_SPACE = dict.fromkeys(range(9, 14), " ")
 
 
