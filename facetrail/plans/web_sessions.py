@@ -57,11 +57,16 @@ def view_durations(spark: SparkSession, root: str) -> DataFrame:
 VIEW_DURATIONS_SQL = f"WITH {DWELL_CTE} SELECT user_id, session_id, page, time, next_time, next_time - time AS duration FROM v"
 
 
+def write_page_ranks(views: DataFrame, dst: str) -> None:
+    """Pages ranked 1..n per session by dwell, as comma text at ``dst``."""
+    ranked = sessions.rank_pages_ordinal(views)
+    write_delimited(ranked.select("user_id", "session_id", "rank", "len", "page"), dst)
+
+
 def page_rank_text_job(spark: SparkSession, root: str) -> DataFrame:
     """Pages ranked 1..n per session by dwell, written as comma text and read back."""
-    ranked = sessions.rank_pages_ordinal(load_views(spark, root))
     dst = new_folder(spark, "page-ranks")
-    write_delimited(ranked.select("user_id", "session_id", "rank", "len", "page"), dst)
+    write_page_ranks(load_views(spark, root), dst)
     return read_delimited(spark, dst, PAGE_RANK_SCHEMA)
 
 
@@ -215,3 +220,94 @@ WITH s AS (SELECT user_id, session_id, arg_min(page, struct_pack(t := time, p :=
                   arg_max(page, struct_pack(t := time, p := page)) AS exit_page
            FROM page_views GROUP BY user_id, session_id)
 SELECT entry_page, exit_page, count(*) AS sessions FROM s GROUP BY ALL"""
+
+
+def sessionize_by_inactivity(spark: SparkSession, root: str) -> DataFrame:
+    """Page views with sessions cut at 30 minutes of inactivity instead of the recorded ones."""
+    views = load_views(spark, root).select("user_id", "page", "time")
+    return sessions.sessions_by_inactivity(views).select("user_id", "session_no", "page", "time")
+
+
+SESSIONIZE_BY_INACTIVITY_SQL = """
+WITH v AS (SELECT *, time - lag(time) OVER (PARTITION BY user_id ORDER BY time) AS gap FROM page_views)
+SELECT user_id, CAST(1 + count(*) FILTER (WHERE gap > 1800) OVER (PARTITION BY user_id ORDER BY time) AS BIGINT) AS session_no,
+       page, time
+FROM v"""
+
+
+def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign, how many of its sessions get from search to a product, to checkout and to payment."""
+    views, keys = load_views(spark, root), ["user_id", "session_id"]
+    name = F.substring_index("page", "?", 1)
+    step = F.when(name == "search", 1).when(name.startswith("product-"), 2).when(name == "checkout", 3).when(name == "payment", 4)
+    campaigns = load_session_props(spark, root).where("key = 'campaign'").groupBy(*keys).agg(
+        F.max(F.struct("logged_at", "value"))["value"].alias("campaign"))
+    found = views.select(*keys).distinct().join(sessions.steps_reached(views, step, 4), keys, "left").join(campaigns, keys, "left")
+    counts = found.groupBy("campaign").agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.count_if(F.col("reached") >= k).alias(f"_{k}") for k in range(1, 5)])
+    steps = F.array(*[F.struct(F.lit(k).alias("step"), "sessions", F.col(f"_{k}").alias("reached")) for k in range(1, 5)])
+    return counts.select("campaign", F.inline(steps))
+
+
+CAMPAIGN_FUNNEL_SQL = """
+WITH v AS (SELECT user_id, session_id, time, split_part(page, '?', 1) AS name FROM page_views),
+s AS (SELECT DISTINCT user_id, session_id FROM v),
+c AS (SELECT user_id, session_id,
+             arg_max_null(value, struct_pack(t := logged_at, n := value IS NOT NULL, v := value)) AS campaign
+      FROM session_props WHERE key = 'campaign' GROUP BY ALL),
+t1 AS (SELECT user_id, session_id, min(time) AS t FROM v WHERE name = 'search' GROUP BY ALL),
+t2 AS (SELECT user_id, session_id, min(time) AS t FROM v JOIN t1 USING (user_id, session_id)
+       WHERE starts_with(name, 'product-') AND time >= t GROUP BY ALL),
+t3 AS (SELECT user_id, session_id, min(time) AS t FROM v JOIN t2 USING (user_id, session_id)
+       WHERE name = 'checkout' AND time >= t GROUP BY ALL),
+t4 AS (SELECT user_id, session_id, min(time) AS t FROM v JOIN t3 USING (user_id, session_id)
+       WHERE name = 'payment' AND time >= t GROUP BY ALL),
+r AS (SELECT 1 AS step, * FROM t1 UNION ALL SELECT 2, * FROM t2 UNION ALL SELECT 3, * FROM t3 UNION ALL SELECT 4, * FROM t4)
+SELECT campaign, CAST(k.step AS INTEGER) AS step, count(*) AS sessions, count(r.t) AS reached
+FROM s LEFT JOIN c USING (user_id, session_id) CROSS JOIN (SELECT unnest([1, 2, 3, 4]) AS step) k
+LEFT JOIN r ON r.user_id = s.user_id AND r.session_id = s.session_id AND r.step = k.step
+GROUP BY campaign, k.step"""
+
+
+def session_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each session's path through the pages is among all sessions' paths."""
+    return sessions.path_surprise(load_views(spark, root))
+
+
+SESSION_ANOMALY_SCORES_SQL = """
+WITH v AS (SELECT user_id, session_id, page AS a,
+                  lead(page) OVER (PARTITION BY user_id, session_id ORDER BY time, page) AS b FROM page_views),
+m AS (SELECT * FROM v WHERE b IS NOT NULL),
+p AS (SELECT *, count(*) OVER (PARTITION BY a, b) AS pair, count(*) OVER (PARTITION BY a) AS total FROM m)
+SELECT user_id, session_id, count(*) AS moves, avg(ln(total / pair)) AS score FROM p GROUP BY user_id, session_id"""
+
+
+def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One row per user: activity over all sessions, the page that held them longest, and their latest properties."""
+    views = load_views(spark, root)
+    activity = sessions.session_summary(views).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("views").alias("views"),
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+    per_page = sessions.page_dwell(views).groupBy("user_id", "page").agg(F.sum("len").alias("len"))
+    longest = per_page.groupBy("user_id").agg(F.min(F.struct(-F.col("len"), "page"))["page"].alias("top_page"))
+    attrs = pivot_to_map(load_session_props(spark, root), ["user_id"], "key", "value", order_by=["logged_at"])
+    none = F.lit(0).cast("bigint")
+    return activity.join(longest, "user_id").join(attrs, "user_id", "full").select(
+        "user_id", F.coalesce("sessions", none).alias("sessions"), F.coalesce("views", none).alias("views"),
+        "first_time", "last_time", "top_page",
+        F.coalesce("attrs", F.create_map().cast("map<string,string>")).alias("attrs"))
+
+
+USER_PROFILES_SQL = f"""
+WITH {DWELL_CTE},
+pages AS (SELECT user_id, page, sum(len) AS len FROM d GROUP BY ALL),
+tops AS (SELECT user_id, arg_min(page, struct_pack(l := -len, p := page)) AS top_page FROM pages GROUP BY user_id),
+activity AS (SELECT user_id, count(DISTINCT session_id) AS sessions, count(*) AS views, min(time) AS first_time,
+                    max(time) AS last_time FROM page_views GROUP BY user_id),
+w AS (SELECT user_id, key, arg_max_null(value, struct_pack(t := logged_at, n := value IS NOT NULL, v := value)) AS value
+      FROM session_props GROUP BY ALL),
+maps AS (SELECT user_id, map_from_entries(list(struct_pack(key := key, value := value) ORDER BY key)) AS attrs
+         FROM w GROUP BY user_id)
+SELECT user_id, coalesce(sessions, 0) AS sessions, coalesce(views, 0) AS views, first_time, last_time, top_page,
+       coalesce(attrs, MAP()) AS attrs
+FROM (activity JOIN tops USING (user_id)) FULL JOIN maps USING (user_id)"""

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["attribute_lines", "event_lines", "retest_lines", "attribute_uploads", "item_profiles",
-          "bracket_profiles", "page_views", "session_props"]
+          "bracket_profiles", "unit_profiles", "page_views", "session_props"]
 
 
 def data_dir(scale: str) -> str:

@@ -3,7 +3,7 @@ same tables, on the regular tables and on the copy with odd rows."""
 
 import pytest
 
-from facetrail.plans import certification, profiles, records, web_sessions
+from facetrail.plans import certification, fault_analysis, profiles, records, web_sessions
 from facetrail.streaming import streams
 from tests.helpers import data_dir, same_rows
 
@@ -62,6 +62,13 @@ CASES = [
     (records.history_records_job, records.HISTORY_RECORDS_SQL),
     (records.read_history_records, records.READ_HISTORY_RECORDS_SQL),
     (records.history_field_projection, records.HISTORY_FIELD_PROJECTION_SQL),
+    (records.declared_defaults_view, records.DECLARED_DEFAULTS_VIEW_SQL),
+    (fault_analysis.profile_vs_snapshot, fault_analysis.PROFILE_VS_SNAPSHOT_SQL),
+    (fault_analysis.measurements_separating_failures, fault_analysis.MEASUREMENTS_SEPARATING_FAILURES_SQL),
+    (web_sessions.sessionize_by_inactivity, web_sessions.SESSIONIZE_BY_INACTIVITY_SQL),
+    (web_sessions.campaign_funnel, web_sessions.CAMPAIGN_FUNNEL_SQL),
+    (web_sessions.session_anomaly_scores, web_sessions.SESSION_ANOMALY_SCORES_SQL),
+    (web_sessions.user_profiles, web_sessions.USER_PROFILES_SQL),
 ]
 
 
