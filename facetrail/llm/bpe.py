@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetrail.llm.store import corpus
-from facetrail.llm.words import text_runs
+from facetrail.llm.words import built_once, first_half, text_runs
 from facetrail.worker_code import ship_by_value
 
-#: Encoded chunks of text that a task remembers; it starts anew beyond.
+#: Encoded chunks of text that a worker remembers; beyond, it forgets the newer half.
 CHUNKS_KEPT = 300_000
 TO_SPACE = dict.fromkeys(range(9, 14), " ")
 
@@ -113,7 +113,7 @@ class PairIndex:
 
 
 class Encoder:
-    """Encodes texts as the tokenizer of a file does; build one per task."""
+    """Encodes texts as the tokenizer of a file does."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
@@ -153,7 +153,7 @@ class Encoder:
         split = [t.translate(TO_SPACE).split(" ") if "\t" in t or "\r" in t or "\x0b" in t or "\x0c" in t
                  else t.replace("\n", " ").split(" ") for t in texts]
         if len(self.chunks) > CHUNKS_KEPT:
-            self.chunks, self.words = {}, {}
+            self.chunks, self.words = first_half(self.chunks), first_half(self.words)
         self.learn(list(set().union(*split) - self.chunks.keys()))
         return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
 
@@ -170,14 +170,13 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids"
     null text is empty and has no ids.
     """
     with open(tokenizer, encoding="utf-8") as f:
-        described = f.read()
-    described = docs.sparkSession.sparkContext.broadcast(described)
+        described = docs.sparkSession.sparkContext.broadcast({"text": f.read()})
     kept = docs.drop(text, ids)
     schema = kept.select("*", F.lit(None).cast("array<int>").alias(ids)).schema
     names = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(described.value)
+        encoder = built_once(described.value, Encoder)
         for batch in batches:
             texts = batch.column(0).fill_null("").to_pylist()
             rest = pa.RecordBatch.from_arrays(batch.columns[1:], names)

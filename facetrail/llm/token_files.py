@@ -33,11 +33,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from facetrail.llm.store import corpus, text_key, written
-from facetrail.llm.words import mix, text_runs
+from facetrail.llm.words import built_once, first_half, mix, text_runs
 from facetrail.worker_code import ship_by_value
 from facetrail.workspace import new_folder
 
-PIECES_KEPT = 400_000
+#: Encoded words that a worker remembers, about 200 bytes each.
+PIECES_KEPT = 1_200_000
 SLOT = np.dtype([("mark", "<u4"), ("first", "<u4"), ("end", "<u4")])
 SECTIONS = ("ids", "offsets", "keys", "bits", "levels", "slots")
 
@@ -187,7 +188,7 @@ class PieceEncoder:
         for i in whole:
             split[i] = [""]
         if len(self.pieces) > PIECES_KEPT:
-            self.pieces = {}
+            self.pieces = first_half(self.pieces)
         new = set().union(*(s[1:] for s in split)) - self.pieces.keys()
         if new:
             self.learn(new)
@@ -209,13 +210,13 @@ def write_shards(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0,
     shards unless their number is given.
     """
     with open(tokenizer, encoding="utf-8") as f:
-        described = docs.sparkSession.sparkContext.broadcast(f.read())
+        described = docs.sparkSession.sparkContext.broadcast({"text": f.read()})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shard = None
         for batch in batches:
             if shard is None and len(batch):
-                encoder = PieceEncoder(described.value)
+                encoder = built_once(described.value, PieceEncoder)
                 path = f"{folder}/ids-{uuid.uuid4().hex}.bin"
                 shard = ShardWriter(path, "<u2" if len(encoder.opens) <= 1 << 16 else "<u4")
                 first = batch.slice(0, 1)

@@ -9,7 +9,8 @@ on its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,22 @@ from facetrail.worker_code import ship_by_value
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 
+def built_once(description: dict, build: Callable[[str], object]) -> object:
+    """What ``build`` makes of a broadcast description's text.
+
+    A Python worker keeps it in its copy of the description, so that what an
+    encoder learned in one task serves the worker's next tasks.
+    """
+    if "built" not in description:
+        description["built"] = build(description["text"])
+    return description["built"]
+
+
+def first_half(known: dict) -> dict:
+    """The entries learned first, among which are the most frequent ones."""
+    return dict(islice(known.items(), len(known) // 2))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit (splitmix64's finalizer)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
