@@ -27,7 +27,7 @@ from facetrail.llm.words import built_once, first_half, text_runs
 from facetrail.worker_code import ship_by_value
 
 #: Encoded chunks of text that a worker remembers; beyond, it forgets the newer half.
-CHUNKS_KEPT = 300_000
+CHUNKS_KEPT = 150_000
 TO_SPACE = dict.fromkeys(range(9, 14), " ")
 
 

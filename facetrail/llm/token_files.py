@@ -168,7 +168,7 @@ class PieceEncoder:
 
     def learn(self, pieces: set[str]) -> None:
         """Encode new words as they stand after a space."""
-        odd = [p for p in pieces if not p or re.search(r"\s", p)]
+        odd = [p for p in pieces if p.split() != [p]]  # empty or with white space
         self.pieces.update(zip(odd, (i.tobytes() for i in self.ids([" " + p for p in odd]))))
         plain = list(pieces.difference(odd))
         for lo in range(0, len(plain), 20_000):
