@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -158,60 +158,84 @@ class Encoder:
         return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
 def with_column(batch: pa.RecordBatch, lo: int, hi: int, name: str, values: pa.Array) -> pa.RecordBatch:
     """Rows ``lo:hi`` of a batch with one more column."""
     return pa.RecordBatch.from_arrays([*batch.slice(lo, hi - lo).columns, values], [*batch.schema.names, name])
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """``docs`` without its text but with the token ids of all of it, as the tokenizer encodes without adding special tokens.
+def text_first(docs: DataFrame, text: str, *made: str) -> DataFrame:
+    """``docs`` with its text as the first column, and without columns that are about to be ``made``."""
+    return docs.select(F.col(text).cast("string"), *docs.drop(text, *made).columns)
 
-    ``tokenizer`` is the path of a tokenizers file, read by the driver.  A
-    null text is empty and has no ids.
-    """
+
+def to_ids(spark: SparkSession, tokenizer: str, ids: str) -> Callable[[Batches], Batches]:
+    """Replaces the first column of batches, a text, by its token ids as the last."""
     with open(tokenizer, encoding="utf-8") as f:
-        described = docs.sparkSession.sparkContext.broadcast({"text": f.read()})
-    kept = docs.drop(text, ids)
-    schema = kept.select("*", F.lit(None).cast("array<int>").alias(ids)).schema
-    names = kept.columns
+        described = spark.sparkContext.broadcast({"text": f.read()})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         encoder = built_once(described.value, Encoder)
         for batch in batches:
             texts = batch.column(0).fill_null("").to_pylist()
-            rest = pa.RecordBatch.from_arrays(batch.columns[1:], names)
+            rest = pa.RecordBatch.from_arrays(batch.columns[1:], batch.schema.names[1:])
             for lo, hi in text_runs(texts, 1 << 22):
                 found = encoder.encode(texts[lo:hi])
                 ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
                 yield with_column(rest, lo, hi, ids, lists)
 
-    return docs.select(F.col(text).cast("string"), *names).mapInArrow(run, schema)
+    return run
 
 
-def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """``encoded`` with the text of its token ids, special tokens included: tokens joined by spaces; null ids give null."""
+def to_text(spark: SparkSession, tokenizer: str, ids: str, text: str) -> Callable[[Batches], Batches]:
+    """Adds to batches the text that their token ids stand for."""
     with open(tokenizer, encoding="utf-8") as f:
         described = json.load(f)
     if described["decoder"] is not None:
         raise ValueError("only tokenizers without a decoder, whose tokens are joined by spaces, are supported")
     tokens = {i: t for t, i in described["model"]["vocab"].items()} | {t["id"]: t["content"] for t in described["added_tokens"]}
-    tokens = encoded.sparkSession.sparkContext.broadcast(tokens)
-    schema = encoded.select("*", F.lit(None).cast("string").alias(text)).schema
+    tokens = spark.sparkContext.broadcast(tokens)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = tokens.value
+    def run(batches: Batches) -> Batches:
+        name = tokens.value.__getitem__
         for batch in batches:
-            lists = batch.column(ids)
-            texts = [None if not x.is_valid else " ".join(map(names.__getitem__, x.values.to_numpy().tolist())) for x in lists]
+            texts = [None if not x.is_valid else " ".join(map(name, x.values.to_numpy().tolist())) for x in batch.column(ids)]
             yield with_column(batch, 0, len(batch), text, pa.array(texts, pa.string()))
 
-    return encoded.mapInArrow(run, schema)
+    return run
+
+
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids") -> DataFrame:
+    """``docs`` without its text but with the token ids of all of it, as the tokenizer encodes without adding special tokens.
+
+    ``tokenizer`` is the path of a tokenizers file, read by the driver.  A
+    null text is empty and has no ids.
+    """
+    schema = docs.drop(text, ids).select("*", F.lit(None).cast("array<int>").alias(ids)).schema
+    return text_first(docs, text, ids).mapInArrow(to_ids(docs.sparkSession, tokenizer, ids), schema)
+
+
+def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
+    """``encoded`` with the text of its token ids, special tokens included: tokens joined by spaces; null ids give null."""
+    schema = encoded.select("*", F.lit(None).cast("string").alias(text)).schema
+    return encoded.mapInArrow(to_text(encoded.sparkSession, tokenizer, ids, text), schema)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """What ``decode`` makes of ``encode``, by one Python worker per task instead of two."""
+    encoder = to_ids(docs.sparkSession, tokenizer, ids)
+    decoder = to_text(docs.sparkSession, tokenizer, ids, decoded)
+    schema = docs.drop(text, ids, decoded).select(
+        "*", F.lit(None).cast("array<int>").alias(ids), F.lit(None).cast("string").alias(decoded)).schema
+    return text_first(docs, text, ids, decoded).mapInArrow(lambda batches: decoder(encoder(batches)), schema)
 
 
 def digest_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, n_tokens and SHA-256 digests of each document's ids, joined by spaces, and of the text they decode to."""
-    found = decode(encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    found = encode_and_decode(docs.select("doc_id", "text"), tokenizer)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
