@@ -14,13 +14,16 @@ changes x events, and a hot entity is spread over its attribute names.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetrail.functions.text import fail_unless
 
+#: Steps of one history that are sorted together: at most so many changes, as each step holds one.
+STRETCH_STEPS = 10_000
+
 
 def _cols(names: str | Sequence[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -75,14 +78,39 @@ def history_as_of(events: DataFrame, attrs: DataFrame, key: str = "serial_num",
     return joined.select(*ev_cols, *at_cols)
 
 
+def stretch(seq: str, steps: int) -> Column:
+    """The part of a history that a step belongs to; parts are in the order of their steps."""
+    return F.floor(F.col(seq) / F.lit(steps))
+
+
+def with_neighbour(changes: DataFrame, keys: Sequence[str], seq: str, side: Callable[[Column], Column], what: Column,
+                   out: str, steps: int) -> DataFrame:
+    """Add ``what`` of the next (``side`` is lead) or previous (lag) change of the same history; null where there is none.
+
+    ``changes`` has one row per history and step, and ``what`` is a struct.
+    Neighbours are found within stretches of ``steps`` steps; only the first
+    and last change of each stretch then meet those of the others, so no task
+    has to hold a long history.
+    """
+    within = Window.partitionBy(*keys, "_part").orderBy(seq)
+    other = F.lag if side is F.lead else F.lead
+    marked = changes.withColumn("_part", stretch(seq, steps)).select(
+        *changes.columns, side(what).over(within).alias(out), other(F.lit(True)).over(within).isNull().alias("_edge"))
+    inner = marked.where(F.col(out).isNotNull()).select(*changes.columns, out)
+    edges = marked.where(F.col(out).isNull() | F.col("_edge"))
+    across = edges.withColumn("_across", side(what).over(Window.partitionBy(*keys).orderBy(seq))).where(F.col(out).isNull())
+    return inner.unionByName(across.select(*changes.columns, F.col("_across").alias(out)))
+
+
 def attributes_as_of(events: DataFrame, attrs: DataFrame, key: str = "serial_num", seq: str = "seq",
-                     name: str = "name", value: str = "value", as_of: str = "as_of") -> DataFrame:
+                     name: str = "name", value: str = "value", as_of: str = "as_of", steps: int = STRETCH_STEPS) -> DataFrame:
     """For each event and each attribute name its entity ever logged, the
     value as of the event (null if every change of that name is later).
 
     ``events`` rows are probes identified by all their columns; the event's
     step is its ``seq`` column.  Events of entities without attribute rows
-    give nothing.
+    give nothing.  A history is searched in stretches of ``steps`` steps; only
+    probes with no change before them in their stretch look at earlier ones.
     """
     changes = distinct_changes(attrs.select(key, seq, name, value), key, seq, name, value)
     names = changes.select(key, name).distinct()
@@ -97,14 +125,18 @@ def attributes_as_of(events: DataFrame, attrs: DataFrame, key: str = "serial_num
         F.lit(None).cast(attrs.schema[value].dataType).alias("_v"),
         *[F.col(c).alias(f"_e_{c}") for c in ev_cols],
     )
-    w = (Window.partitionBy(key, name).orderBy("_at", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    interleaved = tagged_changes.unionByName(tagged_probes)
-    return (
-        interleaved.withColumn(as_of, F.last("_v", ignorenulls=True).over(w))
-        .where(F.col("_kind") == 1)
-        .select(*[F.col(f"_e_{c}").alias(c) for c in ev_cols], F.col(name), F.col(as_of))
-    )
+    within = Window.partitionBy(key, name, "_part").orderBy("_at", "_kind")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    marked = (tagged_changes.unionByName(tagged_probes).withColumn("_part", stretch("_at", steps))
+              .withColumn("_held", F.last("_v", ignorenulls=True).over(within.rowsBetween(*so_far)))
+              .withColumn("_closes", F.lead(F.lit(True)).over(within).isNull()))
+    open_probe = (F.col("_kind") == 1) & F.col("_held").isNull()
+    # The last row of a stretch hands its value on to the open probes of later ones.
+    earlier = Window.partitionBy(key, name).orderBy("_at", "_kind").rowsBetween(*so_far)
+    carried = (marked.where(open_probe | F.col("_closes"))
+               .withColumn("_carried", F.last("_held", ignorenulls=True).over(earlier)).where(open_probe))
+    output = lambda rows, held: rows.select(*[F.col(f"_e_{c}").alias(c) for c in ev_cols], F.col(name), F.col(held).alias(as_of))
+    return output(marked.where((F.col("_kind") == 1) & F.col("_held").isNotNull()), "_held").unionByName(output(carried, "_carried"))
 
 
 def attributes_as_of_one(events: DataFrame, attrs: DataFrame, key: str = "serial_num", seq: str = "seq",
@@ -183,7 +215,7 @@ def latest_attribute_map(attrs: DataFrame, key: str = "serial_num", seq: str = "
 
 
 def validity_intervals(attrs: DataFrame, key: str = "serial_num", seq: str = "seq", name: str = "name",
-                       value: str = "value") -> DataFrame:
+                       value: str = "value", steps: int = STRETCH_STEPS) -> DataFrame:
     """Change rows as step ranges: (key, name, valid_from, valid_to, value).
 
     One row per distinct seq of a (key, name); ``valid_to`` is the next
@@ -191,9 +223,8 @@ def validity_intervals(attrs: DataFrame, key: str = "serial_num", seq: str = "se
     valid_to)`` is the snapshot value for any event in that range.
     """
     changes = distinct_changes(attrs.select(key, seq, name, value), key, seq, name, value)
-    w = Window.partitionBy(key, name).orderBy(seq)
-    return changes.select(
-        key, name, F.col(seq).alias("valid_from"), F.lead(seq).over(w).alias("valid_to"), value)
+    following = with_neighbour(changes, [key, name], seq, F.lead, F.struct(F.col(seq).alias("s")), "_next", steps)
+    return following.select(key, name, F.col(seq).alias("valid_from"), F.col("_next.s").alias("valid_to"), value)
 
 
 def cogroup_entities(events: DataFrame, attrs: DataFrame, key: str = "serial_num",
@@ -218,7 +249,7 @@ def cogroup_entities(events: DataFrame, attrs: DataFrame, key: str = "serial_num
 
 
 def value_changes(attrs: DataFrame, key: str = "serial_num", seq: str = "seq", name: str = "name",
-                  value: str = "value") -> DataFrame:
+                  value: str = "value", steps: int = STRETCH_STEPS) -> DataFrame:
     """The steps at which an attribute's value actually changed.
 
     Per (key, name), distinct steps carry their winning value (greatest at a
@@ -226,7 +257,6 @@ def value_changes(attrs: DataFrame, key: str = "serial_num", seq: str = "seq", n
     the first step always.  Columns: key, name, seq, value, previous_value.
     """
     changes = distinct_changes(attrs.select(key, seq, name, value), key, seq, name, value)
-    prev = F.lag(value).over(Window.partitionBy(key, name).orderBy(seq))
-    first = F.row_number().over(Window.partitionBy(key, name).orderBy(seq)) == 1
-    marked = changes.select(key, name, seq, value, prev.alias("previous_value"), first.alias("_first"))
-    return marked.where(F.col("_first") | ~F.col(value).eqNullSafe(F.col("previous_value"))).drop("_first")
+    marked = with_neighbour(changes, [key, name], seq, F.lag, F.struct(F.col(value).alias("v")), "_before", steps)
+    changed = F.col("_before").isNull() | ~F.col(value).eqNullSafe(F.col("_before.v"))
+    return marked.where(changed).select(key, name, seq, value, F.col("_before.v").alias("previous_value"))
