@@ -5,11 +5,12 @@ value)``; ``seq`` is a logical clock.  An event of the entity at step ``s``
 sees, for each attribute name, the value of the change with the highest
 ``seq <= s``, ties going to the greatest value.
 
-The as-of join is written as a union plus an ordered window rather than a
-range join: changes and (event, name) probes are interleaved per
-``(entity, name)`` and each probe takes the last change before it.  Work
-therefore grows with the number of changes plus probes, never with
-changes x events, and a hot entity is spread over its attribute names.
+With one event per entity the as-of join is an aggregate.  With several it is
+a union plus an ordered window rather than a range join: changes and (event,
+name) probes are interleaved per ``(entity, name)`` and each probe takes the
+last change before it.  Work therefore grows with the number of changes plus
+probes, never with changes x events.  Long histories are cut into stretches
+of steps, so that no task sorts a whole one.
 """
 
 from __future__ import annotations
