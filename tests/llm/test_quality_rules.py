@@ -39,5 +39,19 @@ def test_a_failing_host_is_rejected_and_a_small_one_is_not(spark):
     assert not kept[0] and kept[4000] and not kept[4001] and all(kept[2000 + i] for i in range(900))
 
 
+def test_symbol_junk_and_repeated_lines_fail_and_count_for_the_host(spark):
+    words = [f"w{i}" for i in range(60)]
+    good, symbols = " ".join(words), " | ".join(words)
+    lines = "\n".join(["one line", "one line", "one line", *words])
+    repeated = "\n".join(["one line"] * 4 + [good, good + " end"])
+    data = [(i, t, None, "own.example", 1, "", 1) for i, t in enumerate([good, symbols, lines, repeated])]
+    data += [(100 + i, symbols if i % 10 < 7 else good, None, "junk.example", 1, "", 1) for i in range(300)]
+    data += [(1000 + i, good, None, f"host{i % 30}", 1, "", 1) for i in range(300)]
+    got = {r.row.doc_id: r for r in judge(frame(spark, data)).collect()}
+    assert [got[i].failed for i in range(4)] == [False, True, False, True] and not got[1].base_failed
+    assert got[0].kept and not got[1].kept and not any(got[100 + i].kept for i in range(300))
+    assert all(got[1000 + i].kept for i in range(300))
+
+
 def test_empty_table(spark):
     assert judge(frame(spark, [])).collect() == []
