@@ -29,6 +29,20 @@ SEPARATORS = bytes(b for b in range(128) if not (48 <= b < 58 or 65 <= b < 91 or
 #: Phrases that count wherever their words stand consecutively, and the label of each.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+#: Short declarations that name a license; they count like phrases, but only as notices.
+DECLARATIONS = {
+    "apache-2.0": ["apache license version 2", "apache license 2", "apache license v2", "apache software license version 2",
+                   "apache software license 2", "apache version 2 0", "apache 2 0"],
+    "mit": ["the mit license", "under mit license", "an mit license", "mit licensed", "under mit", "identifier mit"],
+    "bsd": ["bsd license", "bsd licensed", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd"],
+    "gpl": ["gnu gpl", "the gpl", "gpl license", "gpl version 2", "gpl version 3", "gpl v2", "gpl v3", "gpl 2 0", "gpl 3 0",
+            "under gplv2", "under gplv3", "the gplv2", "the gplv3"],
+    "creative-commons": ["creative commons attribution", "creative commons license", "creative commons zero", "under creative commons"],
+    "mpl": ["mozilla public license", "mpl version 2 0", "mpl 2 0"],
+    "isc": ["isc license", "isc licensed", "under isc", "identifier isc"],
+    "unlicense": ["the unlicense", "under unlicense", "identifier unlicense"],
+}
+
 #: Opening words of common notices; most of one must be present, in order.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
@@ -56,13 +70,15 @@ def pairs_of(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def template_pairs(spark: SparkSession, phrases: dict, notices: dict) -> DataFrame:
-    """(pair, template, label, exact, at, pairs): a row for every word pair of every template."""
+    """(pair, template, label, exact, base, at, pairs): a row for every word pair of every template."""
     rows = []
-    for exact, templates in ((True, phrases), (False, notices)):
+    declared = {text.replace("license", spelling): label for label, texts in DECLARATIONS.items() for text in texts
+                for spelling in ("license", "licence")}
+    for exact, base, templates in ((True, True, phrases), (True, False, declared), (False, False, notices)):
         for text, label in templates.items():
             keys = next(pairs_of(pa.array([text])))[1].view(np.int64).tolist()
-            rows += [(k, zlib.crc32(text.encode()), label, exact, i, len(keys)) for i, k in enumerate(keys)]
-    return spark.createDataFrame(rows, "pair long, template long, label string, exact boolean, at int, pairs int")
+            rows += [(k, zlib.crc32(text.encode()), label, exact, base, i, len(keys)) for i, k in enumerate(keys)]
+    return spark.createDataFrame(rows, "pair long, template long, label string, exact boolean, base boolean, at int, pairs int")
 
 
 def rolling_pairs(docs: DataFrame) -> DataFrame:
@@ -95,7 +111,7 @@ def scan(docs: DataFrame, phrases: dict = PHRASES, notices: dict = NOTICES) -> D
     ``docs`` needs doc_id and text; A-Z count as a-z.  Returns per row doc_id,
     n_words, n_base (places of ``phrases``), first_word and last_word (their
     smallest and largest start, null without any), base_labels, labels (those
-    of notices too; sorted, joined by commas, empty if none) and score, the
+    of declarations and notices too; sorted, joined by commas, empty if none) and score, the
     largest covered share of a template.  A null text is empty.
     """
     templates = template_pairs(docs.sparkSession, phrases, notices)
@@ -105,22 +121,23 @@ def scan(docs: DataFrame, phrases: dict = PHRASES, notices: dict = NOTICES) -> D
              .withColumn("diagonal", F.col("place") - F.col("at")))
     lines = votes.groupBy("row", "template", "diagonal").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
-        F.first("exact").alias("exact"), F.first("pairs").alias("pairs"), F.count("template").alias("votes"))
+        F.first("exact").alias("exact"), F.first("base").alias("base"), F.first("pairs").alias("pairs"), F.count("template").alias("votes"))
     # A run of diagonals, each within reach of the one before, is one copy of a notice.
     near = W.partitionBy("row", "template").orderBy("diagonal")
     gap = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > F.lit(MOST_SHIFT), F.lit(True)) | F.col("exact")
     spans = (lines.withColumn("opens", gap.cast("int")).withColumn("span", F.sum("opens").over(near))
              .groupBy("row", "template", "span")
              .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
-                  F.first("exact").alias("exact"), F.min("diagonal").alias("start"),
+                  F.first("exact").alias("exact"), F.first("base").alias("base"), F.min("diagonal").alias("start"),
                   F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("covered")))
     whole = F.col("exact") & (F.col("covered") == 1)
+    base = whole & F.col("base")
     found = whole | (~F.col("exact") & (F.col("covered") >= LEAST_COVERED))
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return spans.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.count_if(whole).alias("n_base"),
-        F.min(F.when(whole, F.col("start"))).alias("first_word"), F.max(F.when(whole, F.col("start"))).alias("last_word"),
-        labels(whole).alias("base_labels"), labels(found).alias("labels"),
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.count_if(base).alias("n_base"),
+        F.min(F.when(base, F.col("start"))).alias("first_word"), F.max(F.when(base, F.col("start"))).alias("last_word"),
+        labels(base).alias("base_labels"), labels(found).alias("labels"),
         F.coalesce(F.max(F.when(found, F.col("covered"))), F.lit(0.0)).alias("score")).drop("row")
 
 

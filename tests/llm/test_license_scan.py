@@ -32,5 +32,17 @@ def test_notices_are_found_with_a_word_changed_or_missing(spark):
     assert labels == {r[0]: r[2] for r in data}
 
 
+def test_short_declarations_are_found(spark):
+    texts = {"Released under the MIT License.": "mit", "Licensed under the Apache License 2.0": "apache-2.0",
+             "Licensed under the Apache Licence, Version 2.0.": "apache-2.0", "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+             "Distributed under the GPLv3": "gpl", "Under a Creative Commons license": "creative-commons",
+             "Mozilla Public License 2.0": "mpl", "ISC License": "isc", "This is under the Unlicense.": "unlicense",
+             "A license to met the apache of version 2": ""}
+    data = [(i, "some text\n" + t, None, None, 1, "", 1) for i, t in enumerate(texts)]
+    got = {r.doc_id: r for r in scan(frame(spark, data)).collect()}
+    assert [got[i].labels for i in range(len(texts))] == list(texts.values())
+    assert got[0].score == 1 and got[0].n_base == 0 and got[0].base_labels == ""
+
+
 def test_empty_table(spark):
     assert scan(frame(spark, [])).collect() == []
