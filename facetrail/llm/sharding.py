@@ -9,9 +9,11 @@ shards that overflow and leaves the others where they are.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from facetrail.llm.store import corpus, text_key, written
+from facetrail.workspace import new_folder
 
 #: Bits examined in one pass over the sizes of the shards that are still too large.
 BITS_A_PASS = 8
@@ -59,27 +61,55 @@ def directory(sized: DataFrame, most_bytes: int) -> DataFrame:
         depth = last
 
 
-def assign_shards(docs: DataFrame, most_bytes: int = 1 << 20) -> DataFrame:
-    """One row per document with its shard: its hash prefix as bits (``all`` if nothing was split) and size.
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """(doc_id, place, bytes) of every document; a null text has no bytes."""
+    return written(docs.select("doc_id", place_of().alias("place"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")),
+                   "document-sizes")
 
-    Sizes are UTF-8 bytes of the text; a null text has none.  Rows that share
-    id and text share a shard.
+
+def place_of() -> Column:
+    """The 62-bit hash of a document's id and text."""
+    return F.call_function("shiftrightunsigned", F.xxhash64("doc_id", text_key()), F.lit(64 - HASH_BITS))
+
+
+def with_shard(rows: DataFrame, shards: DataFrame) -> DataFrame:
+    """``rows``, which have a ``place``, with the name, shard_bytes and shard_docs of their shard.
+
+    The directory takes a few dozen bytes a shard and goes to every executor, so rows stay where they are.
     """
-    place = F.expr(f"shiftrightunsigned(xxhash64(doc_id, place_key), {64 - HASH_BITS})")
-    sized = written(
-        docs.select("doc_id", text_key().alias("place_key"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"))
-        .select("doc_id", place.alias("place"), "bytes"), "document-sizes")
-    shards = written(directory(sized, most_bytes), "shard-directory")
     depths = [row.depth for row in shards.select("depth").distinct().collect()]
     # A document has one prefix per depth in use; exactly one of them is a shard.
     tried = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), leading(F.col("place"), F.lit(d)).alias("prefix"))
                                 for d in sorted(depths)])) if depths else F.explode(F.array().cast("array<struct<depth:int,prefix:bigint>>"))
     name = F.when(F.col("depth") == 0, "all").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
-    return (sized.select("doc_id", "bytes", tried.alias("at")).select("doc_id", "bytes", "at.*")
-            .join(shards, ["depth", "prefix"])
-            .select("doc_id", name.alias("shard"), "bytes", "shard_bytes", "shard_docs"))
+    named = shards.select(F.struct("depth", "prefix").alias("at"), name.alias("shard"), "shard_bytes", "shard_docs")
+    return rows.withColumn("at", tried).join(F.broadcast(named), "at").drop("at", "place")
+
+
+def assign_shards(docs: DataFrame, most_bytes: int = 1 << 20) -> DataFrame:
+    """One row per document with its shard: its hash prefix as bits (``all`` if nothing was split) and size.
+
+    Sizes are UTF-8 bytes of the text; a null text has none.  Rows that share
+    id and text share a shard.
+    """
+    sized = document_sizes(docs)
+    shards = written(directory(sized, most_bytes), "shard-directory")
+    return with_shard(sized, shards).select("doc_id", "shard", "bytes", "shard_bytes", "shard_docs")
+
+
+def write_shards(docs: DataFrame, most_bytes: int = 1 << 20) -> DataFrame:
+    """Store ``docs``, all columns, in one folder per shard in shared storage; returns them as read back, with the column ``shard``."""
+    shards = written(directory(document_sizes(docs), most_bytes), "shard-directory")
+    rows = docs.select(F.struct("*").alias("doc"), place_of().alias("place"))
+    dealt = with_shard(rows, shards).select("doc.*", "shard").repartition("shard")
+    path = new_folder(docs.sparkSession, "shards")
+    dealt.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(dealt.schema).parquet(path)
 
 
 def shard_corpus(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's shard, none above a megabyte of text."""
-    return assign_shards(corpus(spark, tables))
+    """Store the corpus in shards of at most a megabyte of text; every document's shard and the sizes found there."""
+    stored = write_shards(corpus(spark, tables)).select(
+        "doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"))
+    shard = W.partitionBy("shard")
+    return stored.withColumn("shard_bytes", F.sum("bytes").over(shard)).withColumn("shard_docs", F.count("*").over(shard))

@@ -1,6 +1,6 @@
 from collections import Counter
 
-from facetrail.llm.sharding import assign_shards
+from facetrail.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import frame, rows
 
 
@@ -33,3 +33,14 @@ def test_splits_go_deeper_than_one_pass(spark):
     shards = assign_shards(docs, 100).select("shard", "shard_bytes").distinct().collect()
     assert max(len(r.shard) for r in shards) > 11 and all(r.shard_bytes <= 100 for r in shards)
     assert sum(r.shard_bytes for r in shards) == 200000
+
+
+def test_documents_are_stored_whole_in_their_shards(spark):
+    data, limit = rows(n=400), 3000
+    docs = frame(spark, data)
+    stored = write_shards(docs, limit)
+    assert Counter(tuple(r)[:-1] for r in stored.collect()) == Counter(data)
+    files = stored.selectExpr("shard", "_metadata.file_path as file").distinct().collect()
+    assert len(files) == len({r.shard for r in files}) > 1 and all(f"/shard={r.shard}/" in r.file for r in files)
+    assert Counter((r.doc_id, r.shard) for r in stored.collect()) == Counter((r.doc_id, r.shard) for r in assign_shards(docs, limit).collect())
+    assert write_shards(frame(spark, [])).collect() == []
