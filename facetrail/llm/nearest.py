@@ -6,8 +6,9 @@ prefix in every tree, then ascends all trees in step, one bit at a time, and
 takes in whatever shares the shorter prefix, until it has enough candidates.
 Those are ranked by exact distance.
 
-Vectors are dealt into blocks of bounded size with a forest each, and every
-query visits every block, so the share of true neighbours found does not
+Vectors are dealt into blocks of bounded size with a forest each, and so are
+queries.  Every block of queries visits every block of vectors in a task of
+its own, so no task grows with the table, and the share of true neighbours found does not
 depend on how many vectors there are.
 """
 
@@ -26,6 +27,9 @@ from facetrail.worker_code import ship_by_value
 
 TREES, BITS = 32, 48
 BLOCK_VECTORS = 4096
+BLOCK_QUERIES = 4096
+#: Queries whose places in all trees are held at once.
+RUN_QUERIES = 256
 #: Share of a block that becomes a candidate.  Recall on 64 independent
 #: dimensions, the hardest case, is about 0.97; clustered vectors need less.
 REACH = 0.6
@@ -49,6 +53,11 @@ class Forest:
 
     def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
         """Rows that share the longest prefixes with each query, at least ``wanted`` of them."""
+        for at in range(0, len(queries), RUN_QUERIES):
+            yield from self.run(queries[at:at + RUN_QUERIES], wanted)
+
+    def run(self, queries: np.ndarray, wanted: int) -> Iterator[np.ndarray]:
+        """The candidates of a few queries."""
         keys = self.strings(queries)
         # Where the rows of every prefix length begin and end, in every tree.
         first = np.empty((BITS + 1, TREES, len(queries)), np.int64)
@@ -124,12 +133,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, reach: float = RE
                        .where(F.col("at") <= k + 1).groupBy("key", "vector")
                        .agg(F.array_sort(F.collect_list("id")).alias("copies")), "distinct-vectors")
     blocks = max(1, -(-distinct.count() // BLOCK_VECTORS))
-    data = distinct.select(F.pmod("key", F.lit(blocks)).alias("block"), F.lit(False).alias("is_query"),
+    asked = written(rows.where("asks").select("id", "vector").distinct(), "query-vectors")
+    query_blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    data = distinct.select(F.pmod("key", F.lit(blocks)).alias("block"), every(query_blocks).alias("query_block"), F.lit(False).alias("is_query"),
                            F.lit(None).cast("long").alias("id"), "vector", "copies")
-    queries = (rows.where("asks").select("id", "vector").distinct()
-               .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), F.lit(True).alias("is_query"),
-                       "id", "vector", F.lit(None).cast("array<long>").alias("copies")))
-    found = data.unionByName(queries).groupBy("block").applyInArrow(
+    queries = asked.select(every(blocks).alias("block"), F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("query_block"),
+                           F.lit(True).alias("is_query"), "id", "vector", F.lit(None).cast("array<long>").alias("copies"))
+    found = data.unionByName(queries).groupBy("block", "query_block").applyInArrow(
         lambda block: search_block(block, k, reach), "query_id long, near long, score double")
     best = W.partitionBy("query_id").orderBy("score", "near")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

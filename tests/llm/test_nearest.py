@@ -31,6 +31,23 @@ def test_recall_on_embeddings(spark, data_root, monkeypatch, block):
         assert scores == sorted(scores)
 
 
+def test_no_task_holds_all_queries(spark, monkeypatch):
+    search = module.search_block
+
+    def bounded(block, k, reach):
+        assert sum(block.column("is_query").to_pylist()) < 100
+        return search(block, k, reach)
+
+    monkeypatch.setattr(module, "BLOCK_QUERIES", 50, raising=False)
+    monkeypatch.setattr(module, "search_block", bounded)
+    rows = [(i, [float(i), 1.0]) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = {}
+    for r in nearest(table, F.lit(True), k=2, reach=1.0).collect():
+        got.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    assert {q: sorted(v) for q, v in got.items()} == exact(rows, range(400), 2)
+
+
 def test_odd_vectors_ties_and_copies(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [nan, 1.0]), (4, [inf, 1.0]), (5, [None, 1.0]), (100, [0.0, 1.0])]
