@@ -1,46 +1,64 @@
-"""Remove passages of lines that an earlier document already holds.
-
-Every three consecutive lines of a document form a window.  A window that
-occurs more than once in the corpus keeps its first occurrence, by document
-id and then position; the lines under every later one are removed.  Windows
-overlap, so a longer repeated passage is covered as a whole.  A line is only
-removed where an earlier copy of it stays, so no line is lost altogether.
+"""Remove passages that an earlier document already holds.
+
+A document is a row of pieces: its lines, of which those over 25 words are
+cut at the ends of sentences and wherever 25 words pass without one.  Every
+three consecutive pieces form a window, and a text of fewer pieces is one
+window.  So any two whole lines of over 50 words together fill a window, as
+does any one.  A window that occurs more than once in the corpus keeps its
+first occurrence, by document id and then position; the pieces under every
+later one are removed.  Windows overlap, so a longer repeated passage is
+covered as a whole.  A piece is only removed where an earlier copy of it
+stays, so none is lost altogether.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from facetrail.llm.store import corpus, text_key, written
 
 BLANK = r"^[\x20\x09-\x0D]*$"
+SPACE, INK = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
+MOST_WORDS = 25
+LONG_LINE = rf"^{SPACE}*+(?:{INK}++{SPACE}++){{{MOST_WORDS}}}{INK}"
+#: Words up to the end of a sentence, or as many as a piece may have, with the white space around them.
+PIECE = (rf"{SPACE}*+(?:(?:{INK}++{SPACE}++){{0,{MOST_WORDS - 1}}}?{INK}*[.!?。！？][\"')\]»”’]*+(?:{SPACE}++|\z)"
+         rf"|(?:{INK}++(?:{SPACE}++|\z)){{1,{MOST_WORDS}}})")
+
+
+def pieces() -> Column:
+    """The text's pieces in order, as (line, text); the first piece of each line starts with a line break."""
+    cut = lambda line: F.when(line.rlike(LONG_LINE), F.regexp_extract_all(line, F.lit(PIECE), F.lit(0))).otherwise(F.array(line))
+    return F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(
+        cut(line), lambda piece, k: F.struct(i.alias("line"), F.when(k == 0, F.concat(F.lit("\n"), piece)).otherwise(piece).alias("text")))))
 
 
-def line_windows(docs: DataFrame, length: int) -> DataFrame:
-    """One row per window of ``length`` consecutive lines: its hash and the first and last line it spans.
+def piece_windows(docs: DataFrame, length: int) -> DataFrame:
+    """One row per window of ``length`` consecutive pieces: its hash and the first and last piece it spans.
 
-    Blank lines are skipped when windows are formed, and white space around a line is ignored.
+    Blank lines are skipped when windows are formed, and white space around a piece is ignored.
     """
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line"))),
-                     lambda x: ~x["line"].rlike(BLANK))
-    hashed = F.transform(lines, lambda x: F.struct(x["at"].alias("at"), F.xxhash64(F.btrim(x["line"])).alias("hash")))
-    window = F.transform(
-        F.sequence(F.lit(1), F.size("lines") - (length - 1)),
+    hashed = F.filter(
+        F.transform(pieces(), lambda x, i: F.struct(
+            i.alias("at"), F.when(~F.ltrim(x["text"], F.lit("\n")).rlike(BLANK), F.xxhash64(F.btrim(x["text"], F.lit(" \n")))).alias("hash"))),
+        lambda x: x["hash"].isNotNull())
+    # In a text of fewer pieces the missing ones are null, which a hash passes over.
+    windows = lambda held: F.transform(
+        F.when(F.size(held) > 0, F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(held) - length))),
         lambda i: F.struct(
-            F.xxhash64(*[F.element_at("lines", i + k)["hash"] for k in range(length)]).alias("window"),
-            F.element_at("lines", i)["at"].alias("first"),
-            F.element_at("lines", i + (length - 1))["at"].alias("last")))
-    return (docs.select("doc_id", text_key().alias("text_key"), hashed.alias("lines"))
-            .where(F.size("lines") >= length)
-            .select("doc_id", "text_key", F.explode(window).alias("w"))
-            .select("doc_id", "text_key", "w.*"))
+            F.xxhash64(*[F.get(held, i + k)["hash"] for k in range(length)]).alias("window"),
+            F.get(held, i)["at"].alias("first"),
+            F.get(held, F.least(i + length, F.size(held)) - 1)["at"].alias("last")))
+    # As the variable of a function, and with an outer explode, the pieces are cut once and not for every use.
+    return (docs.select("doc_id", text_key().alias("text_key"), F.explode_outer(F.get(F.transform(F.array(hashed), windows), F.lit(0))).alias("w"))
+            .where("w is not null").select("doc_id", "text_key", "w.*"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 3) -> DataFrame:
-    """Spans of lines to remove per document: windows seen earlier, merged where they touch or overlap."""
-    windows = line_windows(docs, length)
+    """Spans of pieces to remove per document: windows seen earlier, merged where they touch or overlap."""
+    windows = piece_windows(docs, length)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first")
     earliest = written(
         windows.groupBy("window").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
@@ -59,23 +77,37 @@ def repeated_spans(docs: DataFrame, length: int = 3) -> DataFrame:
 def deduplicate_lines(docs: DataFrame, length: int = 3) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with repeated passages cut from the text.
 
-    Adds ``removed_lines``.  A null text stays null, and a text of fewer than
-    ``length`` non-blank lines stays as it is.  Rows with the same id and text
-    are one document: both keep or lose the same lines.  A text may end up empty.
+    Adds ``removed_lines``, the number of lines cut in whole or in part.  A
+    null text stays null.  Rows with the same id and text are one document:
+    both keep or lose the same passages.  A text may end up empty.
     """
     spans = (repeated_spans(docs, length).groupBy("doc_id", "text_key")
              .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"))
              .select(F.col("doc_id").alias("span_doc"), F.col("text_key").alias("span_text"), "spans"))
-    cut = docs.select(F.struct("*").alias("doc"), "doc_id", "text", text_key().alias("text_key"),
-                      F.split("text", "\n").alias("lines")).join(
+    cut = docs.select(F.struct("*").alias("doc"), "doc_id", "text", text_key().alias("text_key")).join(
         spans, F.col("doc_id").eqNullSafe(F.col("span_doc")) & (F.col("text_key") == F.col("span_text")), "left")
+    cut = cut.withColumn("pieces", F.when(F.col("spans").isNotNull(), pieces()))
+    line = lambda at: F.get("pieces", at)["line"]
     # What stays lies between the end of one span and the start of the next.
     after = F.concat(F.array(F.lit(-1)), F.col("spans.last"))
-    until = F.concat(F.col("spans.first"), F.array(F.size("lines")))
-    kept = F.flatten(F.transform(F.arrays_zip(after.alias("after"), until.alias("until")),
-                                 lambda gap: F.slice("lines", gap["after"] + 2, gap["until"] - gap["after"] - 1)))
-    removed = F.aggregate("spans", F.lit(0), lambda n, s: n + s["last"] - s["first"] + 1)
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    until = F.concat(F.col("spans.first"), F.array(F.size("pieces")))
+    before = F.concat(F.array(F.lit(-1)), F.transform("spans", lambda s: s["first"] - 1))
+
+    def between(gap: Column) -> Column:
+        """The text of a gap; it starts with a line break unless it goes on in the line where the gap before ended."""
+        start = gap["after"] + 1
+        same_line = F.when(gap["before"] >= 0, line(gap["before"]) == line(start)).otherwise(F.lit(False))
+        broken = same_line | F.get("pieces", start)["text"].startswith("\n")
+        text = F.array_join(F.slice("pieces", start + 1, gap["until"] - start)["text"], "")
+        return F.when(gap["until"] == start, "").otherwise(F.concat(F.when(broken, "").otherwise("\n"), text))
+
+    kept = F.array_join(F.transform(F.arrays_zip(after.alias("after"), until.alias("until"), before.alias("before")), between), "")
+    # Two spans may end and start in one line.
+    removed = F.aggregate(
+        "spans", F.struct(F.lit(0).alias("n"), F.lit(-1).alias("last")),
+        lambda a, s: F.struct((a["n"] + line(s["last"]) - F.greatest(line(s["first"]), a["last"] + 1) + 1).alias("n"),
+                              line(s["last"]).alias("last")))["n"]
+    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.substring(kept, 2, 2147483647))
     return (cut.select("doc", text.alias("new_text"), F.coalesce(removed, F.lit(0)).alias("n_removed"))
             .select(*[F.col("new_text").alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns],
                     F.col("n_removed").alias("removed_lines")))
@@ -88,5 +120,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def deduplicate_corpus_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents without the three-line passages that earlier documents hold."""
+    """All documents without the passages that earlier documents hold."""
     return deduplicate_lines(corpus(spark, tables).select("doc_id", "text"))
