@@ -33,8 +33,8 @@ from facetrail.llm.store import corpus, written
 from facetrail.llm.words import first_half, text_runs
 from facetrail.worker_code import ship_by_value
 
-#: Aligned words that a worker remembers, up to about 700 bytes each.
-WORDS_KEPT = 500_000
+#: Aligned words that a worker remembers, about 700 bytes each.
+WORDS_KEPT = 200_000
 
 
 def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -157,7 +157,7 @@ class Aligner:
         if len(self.words) > WORDS_KEPT:
             self.words = first_half(self.words)
         new = list(set().union(*split) - self.words.keys())
-        for lo, hi in text_runs(new, 1 << 20):
+        for lo, hi in text_runs(new, 1 << 19):
             self.words.update(zip(new[lo:hi], self.align(new[lo:hi])))
         for i, words in enumerate(split):
             parts = [aligned[i]] if i in aligned else list(map(self.words.__getitem__, words))
