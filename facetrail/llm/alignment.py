@@ -114,37 +114,45 @@ class Aligner:
         a, b = byte_level_tokens(self.first.get_vocab()), piece_tokens(self.second)
         self.bytes = [[t.get(i, b"") for i in range(max(t) + 1)] for t in (a, b)]
         self.sizes = [np.array([len(t) for t in table]) for table in self.bytes]
+        self.names = list(map(str, range(max(map(len, self.bytes)))))
         self.pairs = possible_pairs(a, b)
         self.words: dict[str, tuple | None] = {}
 
     def align(self, texts: list[str]) -> list[tuple | None]:
-        """For each text, with a space before it: groups as text, tokens of either side, groups and pairs; None if bytes get lost."""
-        ids = [[e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)],
-               self.second.encode(texts, num_threads=1)]
-        kept = []
-        for i, text in enumerate(texts):
-            whole = b" " + text.encode()
-            if all(b"".join(map(table.__getitem__, side[i])) == whole for table, side in zip(self.bytes, ids)):
-                kept.append(i)
-        found: list[tuple | None] = [None] * len(texts)
-        if not kept:
-            return found
-        # The tokens of all texts in one row, whose ends ascend throughout.
-        counts = [np.array([len(side[i]) for i in kept]) for side in ids]
-        tokens = [np.concatenate([side[i] for i in kept]).astype(np.int64) for side in ids]
-        ranks = common(*(np.cumsum(size[t]) for size, t in zip(self.sizes, tokens)))
-        linked = np.searchsorted(self.pairs, tokens[0][ranks[0]] << 32 | tokens[1][ranks[1]]).astype("<i4")
-        # A group holds what lies between a common end and the one before.  All texts end at a common end.
-        groups_until = np.searchsorted(ranks[0], np.cumsum(counts[0]) - 1) + 1
-        names = [list(map(str, t.tolist())) for t in tokens]
+        """For each text, with a space before it: groups as text, tokens of either side, and pairs; None if bytes get lost."""
+        return [next(self.spelled([t], [e.ids], [ids]), None) for t, e, ids in zip(
+            texts, self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False), self.second.encode(texts, num_threads=1))]
+
+    def learn(self, words: list[str]) -> None:
+        """Align new words, all in one text.  Those that end in white space would share it with the next space."""
+        odd = [w for w in words if not w or w[-1].isspace()]
+        self.words.update(zip(odd, self.align(odd)))
+        words = list(set(words).difference(odd))
+        text = " ".join(words)
+        found = list(self.spelled(words, *([side] for side in (self.first.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids,
+                                                               self.second.encode(text))))) if words else []
+        # One word whose bytes get lost spoils the text, and each is aligned alone.
+        self.words.update(zip(words, found or self.align(words)))
+
+    def spelled(self, words: list[str], a: list, b: list) -> Iterator[tuple]:
+        """What ``align`` finds for each word, from the tokens of all words together; nothing if those do not spell them."""
+        raw = [b" " + w.encode() for w in words]
+        if any(b"".join(map(table.__getitem__, ids[0])) != b"".join(raw) for table, ids in zip(self.bytes, (a, b))):
+            return
+        tokens = [np.array(ids[0], np.int64) for ids in (a, b)]
+        ends = [np.cumsum(size[t]) for size, t in zip(self.sizes, tokens)]
+        ranks = common(*ends)
+        linked = np.searchsorted(self.pairs, tokens[0][ranks[0]] << 32 | tokens[1][ranks[1]]).astype("<i4").tobytes()
+        # A group holds what lies between a common end and the one before.  Every word ends at a common end.
+        until = (np.searchsorted(ends[0][ranks[0]], np.cumsum([len(w) for w in raw])) + 1).tolist()
+        names = [list(map(self.names.__getitem__, ids[0])) for ids in (a, b)]
         cuts = [np.concatenate([[0], r + 1]).tolist() for r in ranks]
-        texts_of = [",".join(names[0][a:c]) + "|" + ",".join(names[1][b:d])
-                    for a, c, b, d in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+        groups = [f"{names[0][a]}|{names[1][b]}" if c - a == d - b == 1 else ",".join(names[0][a:c]) + "|" + ",".join(names[1][b:d])
+                  for a, c, b, d in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
         lo = 0
-        for i, n_a, n_b, hi in zip(kept, counts[0].tolist(), counts[1].tolist(), groups_until.tolist()):
-            found[i] = (";".join(texts_of[lo:hi]), n_a, n_b, linked[lo:hi].tobytes())
+        for hi in until:
+            yield ";".join(groups[lo:hi]), cuts[0][hi] - cuts[0][lo], cuts[1][hi] - cuts[1][lo], linked[4 * lo:4 * hi]
             lo = hi
-        return found
 
     def describe(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes]]:
         """Tokens of either side, groups as text and pairs of each text; nothing where bytes get lost."""
@@ -158,7 +166,7 @@ class Aligner:
             self.words = first_half(self.words)
         new = list(set().union(*split) - self.words.keys())
         for lo, hi in text_runs(new, 1 << 19):
-            self.words.update(zip(new[lo:hi], self.align(new[lo:hi])))
+            self.learn(new[lo:hi])
         for i, words in enumerate(split):
             parts = [aligned[i]] if i in aligned else list(map(self.words.__getitem__, words))
             if not parts or None in parts:
