@@ -1,14 +1,14 @@
 """Incremental batch ingest of landed files.
 
 ``ingest_snapshots`` keeps its own durable record of processed files: a run
-takes the landed files not yet recorded, stores their lines, recomputes the
-snapshots of the units they touch and, last, records the files.  Every
-output of run N lives in a ``run=N`` folder written with overwrite, so a
-run that stopped half way is simply redone by the next call, without losing
-or double-counting a line.
+takes the landed files not yet recorded, updates the snapshots of the units
+they touch and, last, records the files.  Every output of run N lives in a
+``run=N`` folder written with overwrite, so a run that stopped half way is
+simply redone by the next call, without losing or double-counting a line.
 
 ``merge_latest`` upserts newly landed attribute lines into a table keyed by
-(serial_num, name), rewriting only the hash buckets the new lines touch.
+(serial_num, name) that grows by runs: a merge writes its own rows and now and
+then takes in earlier ones, however large the table is.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from facetrail.operators.snapshots import latest_attributes, snapshot_as_of
-from facetrail.sources.text import parse_attribute_lines, parse_event_lines, serial_of_line
+from facetrail.operators.snapshots import latest_attributes
+from facetrail.sources.text import parse_attribute_lines
+from facetrail.streaming.runs import read_runs, runs_until, write_run
 from facetrail.streaming.sinks import latest_group
+from facetrail.streaming.snapshot_upkeep import CHANGES, update_snapshots
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -46,20 +48,8 @@ def ingest_snapshots(spark: SparkSession, attr_lines: DataFrame, event_lines: Da
     if n_files == 0:
         return 0
     run = 1 if done is None else done.agg(F.max("run")).first()[0] + 1
-    fresh.write.mode("overwrite").parquet(f"{state}/lines/run={run}")
-    new_lines = spark.read.parquet(f"{state}/lines/run={run}")
-    touched = new_lines.where(F.col("line") != "").select(serial_of_line(F.col("line")).alias("serial_num")).distinct()
-    stored = spark.read.parquet(f"{state}/lines").where(F.col("line") != "")
-    if done is not None:
-        stored = stored.where(F.col("run") <= run)
-    stored = stored.withColumn("serial_num", serial_of_line(F.col("line"))).join(touched, "serial_num", "left_semi")
-    attrs = parse_attribute_lines(stored.where(F.col("kind") == "attr").select("file", "line_no", "line"),
-                                  keep_source=False)
-    events = parse_event_lines(stored.where(F.col("kind") == "event").select("file", "line_no", "line"),
-                               keep_source=False)
-    snap = snapshot_as_of(events, attrs, on_multiple="error").select("serial_num", "status", "seq", "attributes")
-    snap.write.mode("overwrite").parquet(f"{state}/snapshots/run={run}")
-    new_lines.select("kind", "file").distinct().write.mode("overwrite").parquet(f"{state}/processed/run={run}")
+    update_snapshots(fresh, state, run, f"{state}/snapshots/run={run}")
+    files.write.mode("overwrite").parquet(f"{state}/processed/run={run}")
     return n_files
 
 
@@ -71,29 +61,25 @@ def ingested_snapshots(spark: SparkSession, state: str) -> DataFrame:
         "serial_num", "status", "seq", "attributes")
 
 
-def merge_latest(spark: SparkSession, lines: DataFrame, target: str, buckets: int = 64) -> None:
+def _merges(spark: SparkSession, target: str) -> int:
+    """How many merges of a table are complete."""
+    done = _read_or_none(spark, f"{target}/merges")
+    return 0 if done is None else done.agg(F.max("run")).first()[0]
+
+
+def merge_latest(spark: SparkSession, lines: DataFrame, target: str) -> None:
     """Upsert the latest (seq, value) per (serial_num, name) of ``lines`` into ``target``.
 
-    The target is partitioned by a hash bucket of serial_num; only buckets
-    that the new lines touch are rewritten (dynamic partition overwrite).
     Merging the same lines twice, or in another order, gives the same
-    table, since the winner per key is a maximum.
+    table, since the winner per key is a maximum.  A merge counts once it is
+    recorded, its last step.
     """
-    new = latest_attributes(parse_attribute_lines(lines, keep_source=False))
-    new = new.withColumn("bucket", F.pmod(F.xxhash64("serial_num"), F.lit(buckets)).cast("int"))
-    current = _read_or_none(spark, target)
-    if current is not None:
-        touched = new.select("bucket").distinct()
-        both = current.join(touched, "bucket", "left_semi").unionByName(new)
-    else:
-        both = new
-    merged = both.groupBy("bucket", "serial_num", "name").agg(F.max(F.struct("seq", "value")).alias("_b")).select(
-        "bucket", "serial_num", "name", F.col("_b.seq").alias("seq"), F.col("_b.value").alias("value"))
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target))
+    n = _merges(spark, target) + 1
+    write_run(parse_attribute_lines(lines, keep_source=False), f"{target}/rows", n, CHANGES, latest_attributes)
+    spark.range(1).write.mode("overwrite").parquet(f"{target}/merges/run={n}")
 
 
 def latest_table(spark: SparkSession, target: str) -> DataFrame:
     """The keyed latest-value table."""
-    return spark.read.parquet(target).select("serial_num", "name", "seq", "value")
+    rows = read_runs(spark, f"{target}/rows", runs_until(_merges(spark, target)), CHANGES)
+    return latest_attributes(rows).select("serial_num", "name", "seq", "value")

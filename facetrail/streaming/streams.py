@@ -22,11 +22,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from facetrail.operators.history import count_by_seq
 from facetrail.operators.quality import join_verdicts, split_by_verdict, validate_attribute_lines
 from facetrail.operators.reshape import pivot_to_map
-from facetrail.operators.snapshots import snapshot_as_of
 from facetrail.plans.sql_common import ATTRS_CTE
-from facetrail.sources.text import parse_attribute_lines, parse_event_lines, serial_of_line
+from facetrail.sources.text import parse_attribute_lines
 from facetrail.streaming.sinks import (batch_folder_writer, latest_group, latest_per_key, read_batches,
                                        run_until_caught_up, two_table_writer)
+from facetrail.streaming.snapshot_upkeep import update_snapshots
 
 LANDED_SCHEMA = "file string, line_no bigint, line string"
 VIEWS_SCHEMA = "user_id string, session_id string, page string, time bigint"
@@ -184,22 +184,9 @@ def page_dwell_table(spark: SparkSession, state: str) -> DataFrame:
 # ------------------------------------------------------------ snapshots
 
 def _refresh_snapshots(state: str):
-    """``foreachBatch`` step: store the batch's lines, then recompute the
-    snapshots of the units the batch touched from all stored lines."""
+    """``foreachBatch`` step: take in the batch's lines and write the snapshots of the units it touched."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines_dir = f"{state}/lines"
-        batch.write.mode("overwrite").partitionBy("kind").parquet(f"{lines_dir}/batch_id={batch_id}")
-        fresh = spark.read.parquet(f"{lines_dir}/batch_id={batch_id}")
-        touched = fresh.where(F.col("line") != "").select(serial_of_line(F.col("line")).alias("serial_num")).distinct()
-        stored = spark.read.parquet(lines_dir).where(F.col("line") != "")
-        stored = stored.withColumn("serial_num", serial_of_line(F.col("line"))).join(touched, "serial_num", "left_semi")
-        attrs = parse_attribute_lines(stored.where(F.col("kind") == "attr").select("file", "line_no", "line"),
-                                      keep_source=False)
-        events = parse_event_lines(stored.where(F.col("kind") == "event").select("file", "line_no", "line"),
-                                   keep_source=False)
-        snap = snapshot_as_of(events, attrs, on_multiple="error").select("serial_num", "status", "seq", "attributes")
-        snap.write.mode("overwrite").parquet(f"{state}/snapshots/batch_id={batch_id}")
+        update_snapshots(batch, state, batch_id + 1, f"{state}/snapshots/batch_id={batch_id}")
     return step
 
 
