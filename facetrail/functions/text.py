@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A test step number: optional sign, then decimal digits, nothing else.
-SEQ_PATTERN = r"^[+-]?[0-9]+$"
+SEQ_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def field(parts: Column, index: int) -> Column:

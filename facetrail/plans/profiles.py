@@ -139,14 +139,13 @@ def register_catalog_tables(spark: SparkSession, root: str) -> DataFrame:
     from facetrail.functions.records import fill_record_defaults
     from facetrail.plans.certification import write_snapshots
     from facetrail.plans.records import read_history_messages, write_history_records
-    from facetrail.plans.web_sessions import load_views
+    from facetrail.plans.web_sessions import VISITS_SCHEMA, load_views
     from facetrail.sources.avro import AVRO
 
     visits_dir = new_folder(spark, "visits-text")
     write_delimited(load_views(spark, root), visits_dir)
-    register_external(spark, "visits_text", visits_dir, "text", replace=True)
-    register_view(read_delimited(spark, visits_dir, "user_id string, session_id string, page string, time bigint"),
-                  "visits")
+    for name in ("visits_text", "visits"):
+        register_view(read_delimited(spark, visits_dir, VISITS_SCHEMA), name)
     prof_dir = new_folder(spark, "hitems-text")
     read_landed(spark, root, "item_profiles").select("line").write.text(prof_dir)
     register_view(parse_map_text(spark.read.text(prof_dir).withColumnRenamed("value", "line")), "hitems")
@@ -155,7 +154,7 @@ def register_catalog_tables(spark: SparkSession, root: str) -> DataFrame:
     hist_dir = new_folder(spark, "pitems")
     write_history_records(spark, read_landed(spark, root, "attribute_lines"), hist_dir)
     register_view(fill_record_defaults(read_history_messages(spark, hist_dir)), "pitems")
-    kinds = [("visits_text", "text lines"), ("visits", "delimited text"), ("hitems", "map text"), ("aitems", "avro"),
+    kinds = [("visits_text", "delimited text"), ("visits", "delimited text"), ("hitems", "map text"), ("aitems", "avro"),
              ("pitems", "protobuf")]
     union = " UNION ALL ".join(f"SELECT '{t}' AS table, '{k}' AS kind, count(*) AS rows FROM {t}" for t, k in kinds)
     return spark.sql(union)

@@ -68,11 +68,15 @@ def test_history_job_reports_its_total(spark, capsys):
 
 
 def test_portable_view_by_value(spark):
-    view = {r.serial_num: r for r in records.portable_record_view(spark, data_dir("sf0.001")).collect()}
+    portable = records.portable_record_view(spark, data_dir("sf0.001"))
+    assert portable.dtypes[2:] == [("attributes", "array<struct<seq:bigint,name:string,value:string>>"),
+                                   ("seqs_bag", "array<struct<seqs:bigint>>"), ("complete", "int")]
+    view = {r.serial_num: r for r in portable.collect()}
     plain = records.history_records_job(spark, data_dir("sf0.001")).collect()
     assert len(view) == len(plain)
     for r in plain:
         assert [b[0] for b in view[r.serial_num].seqs_bag] == [a.seq for a in r.attributes]
+        assert view[r.serial_num].attributes == r.attributes
         assert view[r.serial_num].complete == int(all(a.value is not None for a in r.attributes))
 
 

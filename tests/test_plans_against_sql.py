@@ -62,6 +62,7 @@ CASES = [
     (records.history_records_job, records.HISTORY_RECORDS_SQL),
     (records.read_history_records, records.READ_HISTORY_RECORDS_SQL),
     (records.history_field_projection, records.HISTORY_FIELD_PROJECTION_SQL),
+    (records.flatten_history_records, records.FLATTEN_HISTORY_SQL),
     (records.declared_defaults_view, records.DECLARED_DEFAULTS_VIEW_SQL),
     (fault_analysis.profile_vs_snapshot, fault_analysis.PROFILE_VS_SNAPSHOT_SQL),
     (fault_analysis.measurements_separating_failures, fault_analysis.MEASUREMENTS_SEPARATING_FAILURES_SQL),
@@ -118,5 +119,9 @@ def test_registered_tables_are_queryable_and_keep_empty_text(spark):
     assert listed["visits"] == listed["visits_text"] == views.count()
     assert spark.sql("SELECT count(*) FROM visits WHERE page IS NULL").first()[0] == 0
     assert spark.sql("SELECT count(*) FROM visits WHERE page = ''").first()[0] == views.where("page = ''").count()
+    visits = [("user_id", "string"), ("session_id", "string"), ("page", "string"), ("time", "bigint")]
+    assert spark.table("visits").dtypes == spark.table("visits_text").dtypes == visits
+    assert spark.table("hitems").dtypes == [("serial_num", "string"), ("status", "string"), ("attr", "map<string,string>")]
+    assert spark.table("aitems").columns == ["serial_num", "status", "seq", "attributes"]
     assert listed["aitems"] == certification.snapshot_avro_job(spark, folder).count()
     assert spark.sql("SELECT count(*) FROM pitems").first()[0] == listed["pitems"]

@@ -48,7 +48,7 @@ def test_projection_and_portable_view(spark):
     v = coerce_record_types(df)
     assert v.columns == ["serial_num", "attributes", "ok", "tags_bag"]
     r = v.first()
-    assert r.ok == 1 and [t.value for t in r.tags_bag] == [1, 2]
+    assert r.ok == 1 and [t.tags for t in r.tags_bag] == [1, 2]
 
 
 def test_byte_payload_decoding(spark):

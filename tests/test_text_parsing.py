@@ -102,3 +102,10 @@ def test_text_file_readers(spark, tmp_path):
     assert [tuple(r) for r in read_event_log(spark, str(tmp_path / "e")).collect()] == [("u", 3, "F,HDD")]
     assert read_map_table(spark, str(tmp_path / "m")).first().attr == {"a": "1", "b": None}
     assert read_bracket_map_table(spark, str(tmp_path / "b")).first().attrs == {"a": "1", "b": ""}
+
+
+def test_a_line_break_after_a_step_number_is_no_digit(spark):
+    # Made-up uploads: a carriage return or line feed ends the second field.
+    rows = spark.createDataFrame([("f", i, f"u,{seq},n,v") for i, seq in enumerate(["7", "7\r", "7\n", "\r7", "+07"])],
+                                 "file string, line_no bigint, line string")
+    assert [r.reason for r in validate_attribute_lines(rows).orderBy("line_no").collect()] == [None, "bad_seq", "bad_seq", "bad_seq", None]
