@@ -13,61 +13,107 @@ stays, so none is lost altogether.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from facetrail.llm.store import corpus, text_key, written
+from facetrail.llm.words import WordReader, Words, text_buffers, windows
+from facetrail.worker_code import ship_by_value
 
-BLANK = r"^[\x20\x09-\x0D]*$"
-SPACE, INK = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 MOST_WORDS = 25
-LONG_LINE = rf"^{SPACE}*+(?:{INK}++{SPACE}++){{{MOST_WORDS}}}{INK}"
-#: Words up to the end of a sentence, or as many as a piece may have, with the white space around them.
-PIECE = (rf"{SPACE}*+(?:(?:{INK}++{SPACE}++){{0,{MOST_WORDS - 1}}}?{INK}*[.!?。！？][\"')\]»”’]*+(?:{SPACE}++|\z)"
-         rf"|(?:{INK}++(?:{SPACE}++|\z)){{1,{MOST_WORDS}}})")
-
-
-def pieces() -> Column:
-    """The text's pieces in order, as (line, text); the first piece of each line starts with a line break."""
-    cut = lambda line: F.when(line.rlike(LONG_LINE), F.regexp_extract_all(line, F.lit(PIECE), F.lit(0))).otherwise(F.array(line))
-    return F.flatten(F.transform(F.split("text", "\n"), lambda line, i: F.transform(
-        cut(line), lambda piece, k: F.struct(i.alias("line"), F.when(k == 0, F.concat(F.lit("\n"), piece)).otherwise(piece).alias("text")))))
+#: What ends a sentence, and quotes and brackets that may close it.
+SENTENCE_ENDS, CLOSERS = ".!?。！？", "\"')]»”’"
+
+
+def ends_with(data: np.ndarray, ends: np.ndarray, characters: str) -> np.ndarray:
+    """The size in bytes of the character before each of ``ends``, if it is one of the given ones, else 0."""
+    size = np.zeros(len(ends), np.int64)
+    for c in characters:
+        raw = c.encode()
+        held = ends >= len(raw)
+        for k, byte in enumerate(reversed(raw), 1):
+            held &= data[np.maximum(ends - k, 0)] == byte
+        size[held] = len(raw)
+    return size
+
+
+def closes_sentence(data: np.ndarray, words: Words) -> np.ndarray:
+    """Whether each word ends a sentence."""
+    ends = words.end.copy()
+    open_ = np.arange(len(ends))
+    while len(open_):
+        step = ends_with(data, ends[open_], CLOSERS)
+        open_ = open_[step > 0]
+        ends[open_] -= step[step > 0]
+    return (ends_with(data, ends, SENTENCE_ENDS) > 0) & (ends > words.start)
+
+
+def piece_windows_of(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, hashes and first and last byte (exclusive) of all windows of a text column.
+
+    Pieces cover a text without gaps; a line feed belongs to the line that
+    it opens.  Blank lines are passed over when windows are formed, and white
+    space around a piece does not count.
+    """
+    reader = WordReader(fold_case=False)
+    for lo, _, data, offsets in text_buffers(column):
+        words = reader.read(data, offsets)
+        n = len(words.start)
+        if not n:
+            continue
+        lines = np.sort(np.concatenate([offsets[:-1], np.flatnonzero(data == 10)]))
+        line = np.searchsorted(lines, words.start, "right") - 1
+        long = np.bincount(line)[line] > MOST_WORDS
+        opens_line = np.append(True, line[1:] != line[:-1])
+        fresh = opens_line | (long & np.append(True, closes_sentence(data, words)[:-1]))
+        since = np.arange(n) - np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
+        first = np.flatnonzero(fresh | (long & (since % MOST_WORDS == 0)))
+        last = np.append(first[1:], n) - 1
+        begin = np.where(opens_line[first], lines[line[first]], words.start[first])
+        bounds = np.sort(np.concatenate([lines, begin, offsets[-1:]]))
+        end = bounds[np.searchsorted(bounds, words.end[last])]
+        hashes = words.hash_of(words.start[first], words.end[last])
+        of_row = np.searchsorted(first, words.of_row)
+        pieces = np.diff(of_row)
+        for k in range(1, length + 1):
+            keys, at = windows(hashes, of_row, k)
+            row = np.searchsorted(of_row, at, "right") - 1
+            if k < length:  # only the window of a text that has no more pieces
+                held = pieces[row] == k
+                keys, at, row = keys[held], at[held], row[held]
+            yield lo + row, keys, begin[at] - offsets[row], end[at + k - 1] - offsets[row]
 
 
 def piece_windows(docs: DataFrame, length: int) -> DataFrame:
-    """One row per window of ``length`` consecutive pieces: its hash and the first and last piece it spans.
+    """One row per window of ``length`` consecutive pieces: doc_id, text_key, its hash and the bytes that it spans."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, window, first, last in piece_windows_of(batch.column("text"), length):
+                rows = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(window.view(np.int64)), pa.array(first), pa.array(last)],
+                    ["doc_id", "text_key", "window", "first", "last"])
 
-    Blank lines are skipped when windows are formed, and white space around a piece is ignored.
-    """
-    hashed = F.filter(
-        F.transform(pieces(), lambda x, i: F.struct(
-            i.alias("at"), F.when(~F.ltrim(x["text"], F.lit("\n")).rlike(BLANK), F.xxhash64(F.btrim(x["text"], F.lit(" \n")))).alias("hash"))),
-        lambda x: x["hash"].isNotNull())
-    # In a text of fewer pieces the missing ones are null, which a hash passes over.
-    windows = lambda held: F.transform(
-        F.when(F.size(held) > 0, F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(held) - length))),
-        lambda i: F.struct(
-            F.xxhash64(*[F.get(held, i + k)["hash"] for k in range(length)]).alias("window"),
-            F.get(held, i)["at"].alias("first"),
-            F.get(held, F.least(i + length, F.size(held)) - 1)["at"].alias("last")))
-    # As the variable of a function, and with an outer explode, the pieces are cut once and not for every use.
-    return (docs.select("doc_id", text_key().alias("text_key"), F.explode_outer(F.get(F.transform(F.array(hashed), windows), F.lit(0))).alias("w"))
-            .where("w is not null").select("doc_id", "text_key", "w.*"))
+    return docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text").mapInArrow(
+        cut, "doc_id long, text_key long, window long, first long, last long")
 
 
 def repeated_spans(docs: DataFrame, length: int = 3) -> DataFrame:
-    """Spans of pieces to remove per document: windows seen earlier, merged where they touch or overlap."""
-    windows = piece_windows(docs, length)
+    """Spans of bytes to remove per document: windows seen earlier, merged where they touch or overlap."""
+    found = written(piece_windows(docs, length), "piece-windows")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first")
-    earliest = written(
-        windows.groupBy("window").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
-        .where("origin != latest").select("window", "origin"), "repeated-windows")
-    later = windows.join(earliest, "window").where(place != F.col("origin"))
+    earliest = (found.groupBy("window").agg(F.min(place).alias("origin"), F.count("*").alias("places"))
+                .where("places > 1").select("window", "origin"))
+    later = found.join(written(earliest, "repeated-windows"), "window").where(place != F.col("origin"))
     key = ["doc_id", "text_key"]
     before = W.partitionBy(*key).orderBy("first", "last").rowsBetween(W.unboundedPreceding, -1)
     through = W.partitionBy(*key).orderBy("first", "last")
-    opens = F.coalesce(F.col("first") > F.max("last").over(before) + 1, F.lit(True))
+    opens = F.coalesce(F.col("first") > F.max("last").over(before), F.lit(True))
     return (later.select(*key, "first", "last").distinct()
             .withColumn("opens", opens.cast("int"))
             .withColumn("span", F.sum("opens").over(through))
@@ -77,48 +123,48 @@ def repeated_spans(docs: DataFrame, length: int = 3) -> DataFrame:
 def deduplicate_lines(docs: DataFrame, length: int = 3) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with repeated passages cut from the text.
 
-    Adds ``removed_lines``, the number of lines cut in whole or in part.  A
-    null text stays null.  Rows with the same id and text are one document:
-    both keep or lose the same passages.  A text may end up empty.
+    Adds ``removed_lines``, the number of lines cut in whole or in part; a
+    column of that name in ``docs`` gives way.  A null text stays null.  Rows
+    with the same id and text are one document: both keep or lose the same
+    passages.  A text may end up empty.
     """
     spans = (repeated_spans(docs, length).groupBy("doc_id", "text_key")
              .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"))
              .select(F.col("doc_id").alias("span_doc"), F.col("text_key").alias("span_text"), "spans"))
-    cut = docs.select(F.struct("*").alias("doc"), "doc_id", "text", text_key().alias("text_key")).join(
+    cut = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text", text_key().alias("text_key")).join(
         spans, F.col("doc_id").eqNullSafe(F.col("span_doc")) & (F.col("text_key") == F.col("span_text")), "left")
-    cut = cut.withColumn("pieces", F.when(F.col("spans").isNotNull(), pieces()))
-    line = lambda at: F.get("pieces", at)["line"]
-    # What stays lies between the end of one span and the start of the next.
-    after = F.concat(F.array(F.lit(-1)), F.col("spans.last"))
-    until = F.concat(F.col("spans.first"), F.array(F.size("pieces")))
-    before = F.concat(F.array(F.lit(-1)), F.transform("spans", lambda s: s["first"] - 1))
-
-    def between(gap: Column) -> Column:
-        """The text of a gap; it starts with a line break unless it goes on in the line where the gap before ended."""
-        start = gap["after"] + 1
-        same_line = F.when(gap["before"] >= 0, line(gap["before"]) == line(start)).otherwise(F.lit(False))
-        broken = same_line | F.get("pieces", start)["text"].startswith("\n")
-        text = F.array_join(F.slice("pieces", start + 1, gap["until"] - start)["text"], "")
-        return F.when(gap["until"] == start, "").otherwise(F.concat(F.when(broken, "").otherwise("\n"), text))
-
-    kept = F.array_join(F.transform(F.arrays_zip(after.alias("after"), until.alias("until"), before.alias("before")), between), "")
-    # Two spans may end and start in one line.
-    removed = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("n"), F.lit(-1).alias("last")),
-        lambda a, s: F.struct((a["n"] + line(s["last"]) - F.greatest(line(s["first"]), a["last"] + 1) + 1).alias("n"),
-                              line(s["last"]).alias("last")))["n"]
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.substring(kept, 2, 2147483647))
-    return (cut.select("doc", text.alias("new_text"), F.coalesce(removed, F.lit(0)).alias("n_removed"))
-            .select(*[F.col("new_text").alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns],
+    raw = F.col("text").cast("binary")
+    part = lambda first, last: F.substring(raw, (first + 1).cast("int"), (last - first).cast("int")).cast("string")
+    # Each span with the text before it, back to the span before, and after it, up to the next.
+    parts = F.transform("spans", lambda s, i: F.struct(
+        part(F.coalesce(F.get("spans", i - 1)["last"], F.lit(0)), s["first"]).alias("before"), part(s["first"], s["last"]).alias("gone"),
+        part(s["last"], F.coalesce(F.get("spans", i + 1)["first"], F.octet_length("text"))).alias("after")))
+    cut = cut.withColumn("parts", F.when(F.col("spans").isNotNull(), parts))
+    # The rest of a line whose beginning went with other lines starts a line of its own.
+    joined = F.transform("parts", lambda p: F.when(
+        F.contains(p["gone"], F.lit("\n")) & (p["after"] != "") & ~p["after"].startswith("\n"), F.concat(F.lit("\n"), p["after"])).otherwise(p["after"]))
+    head = F.get("parts", F.lit(0))
+    kept = F.concat(head["before"], F.array_join(joined, ""))
+    kept = F.when((head["before"] == "") & ~head["gone"].startswith("\n"), F.regexp_replace(kept, r"\A\n", "")).otherwise(kept)
+    breaks = lambda text: F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    # A span that begins within a line touches it, unless the span before did so already.
+    touched = F.transform("parts", lambda p, i: breaks(p["gone"]) + (
+        ~p["gone"].startswith("\n") & ((i == 0) | F.contains(p["before"], F.lit("\n")))).cast("int"))
+    removed = F.aggregate(touched, F.lit(0), lambda a, n: a + n)
+    return (cut.select("doc", F.when(F.col("spans").isNull(), F.col("text")).otherwise(kept).alias("new_text"), F.coalesce(removed, F.lit(0)).alias("n_removed"))
+            .select(*[F.col("new_text").alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed_lines"],
                     F.col("n_removed").alias("removed_lines")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated passages and without the documents of which nothing else was left; n_chars follows the text."""
-    left = deduplicate_lines(docs).where((F.col("removed_lines") == 0) | ~F.col("text").rlike(BLANK.replace("^", r"\A").replace("$", r"\z")))
+    left = deduplicate_lines(docs).where((F.col("removed_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def deduplicate_corpus_lines(spark: SparkSession, tables: str) -> DataFrame:
     """All documents without the passages that earlier documents hold."""
     return deduplicate_lines(corpus(spark, tables).select("doc_id", "text"))
+
+
+ship_by_value(__name__)

@@ -2,7 +2,7 @@
 
 A word is a run of bytes that are not separators; as separators are ASCII,
 runs of bytes and runs of characters are the same in UTF-8.  Words are hashed
-with A-Z folded to a-z.  One pass handles about a megabyte of text at a time,
+with A-Z folded to a-z unless the reader is told otherwise.  One pass handles about a megabyte of text at a time,
 so memory does not grow with the length of a batch; a longer text is taken
 on its own.
 """
@@ -77,19 +77,23 @@ class Words:
 
     def hashes(self, first_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first bytes."""
-        end = self.end if first_bytes is None else np.minimum(self.end, self.start + first_bytes)
-        raw = (self._sums[end] - self._sums[self.start]) * self._inverse[self.start]
-        return mix(raw + (end - self.start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        return self.hash_of(self.start, self.end if first_bytes is None else np.minimum(self.end, self.start + first_bytes))
+
+    def hash_of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the bytes from each start to its end."""
+        raw = (self._sums[end] - self._sums[start]) * self._inverse[start]
+        return mix(raw + (end - start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 class WordReader:
     """Finds words between the given separators; build one per task."""
 
-    def __init__(self, separators: bytes = WHITE_SPACE):
+    def __init__(self, separators: bytes = WHITE_SPACE, fold_case: bool = True):
         self.inside = np.ones(256, bool)
         self.inside[list(separators)] = False
         self.values = mix(np.arange(1, 257, dtype=np.uint64))
-        self.values[65:91] = self.values[97:123]
+        if fold_case:
+            self.values[65:91] = self.values[97:123]
         self.powers = self.inverse = np.ones(1, np.uint64)
 
     def _grow(self, n: int) -> None:

@@ -79,3 +79,9 @@ def test_long_passages_on_one_or_two_lines_go(spark):
 
 def test_empty_table(spark):
     assert deduplicate_lines(frame(spark, [])).collect() == []
+
+
+def test_a_clashing_column_gives_way(spark):
+    docs = spark.createDataFrame([(1, "a", 7), (2, "a", 7)], "doc_id int, text string, removed_lines int")
+    got = deduplicate_lines(docs)
+    assert got.columns == ["doc_id", "text", "removed_lines"] and sorted(map(tuple, got.collect())) == [(1, "a", 0), (2, "", 1)]
