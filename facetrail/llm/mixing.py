@@ -88,25 +88,27 @@ def route(patterns: dict, targets: dict, most_repeats: int) -> dict:
 
 
 def cuts(sized: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each pattern the last place of the seeded order whose documents come closest to the wanted words.
+    """For each pattern the last place of the seeded order up to which documents come closest to the wanted words.
 
     ``sized`` has pattern, place (0 to 1) and size; ``wanted`` has pattern,
     docs and extra, the words to take.  Sums over stretches of the order lead
-    to the stretch that holds the cut, and only that one is sorted.
+    to the stretch that holds the cut, and only that one is sorted.  If its
+    first document is already too large, the cut is where the stretch before ends.
     """
     stretches = F.greatest(F.lit(1), F.ceil(F.col("docs") / DOCS_A_STRETCH))
     placed = (sized.join(wanted, "pattern").where("extra > 0")
               .withColumn("stretch", F.floor(F.col("place") * stretches)))
     order = W.partitionBy("pattern").orderBy("stretch")
-    found = (placed.groupBy("pattern", "stretch").agg(F.sum("size").alias("words"), F.first("extra").alias("extra"))
-             .withColumn("before", F.sum("words").over(order) - F.col("words"))
-             .where("before < extra and before + words >= extra").select("pattern", "stretch", "before"))
+    found = (placed.groupBy("pattern", "stretch").agg(
+                 F.sum("size").alias("words"), F.first("extra").alias("extra"), F.max("place").alias("last"))
+             .withColumn("before", F.sum("words").over(order) - F.col("words")).withColumn("full", F.lag("last").over(order))
+             .where("before < extra and before + words >= extra").select("pattern", "stretch", "before", "full"))
     # Rows at one place are copies of one row, and stay together.
     here = (placed.join(found, ["pattern", "stretch"])
-            .groupBy("pattern", "stretch", "place").agg(F.sum("size").alias("size"), F.first("extra").alias("extra"), F.first("before").alias("before"))
+            .groupBy("pattern", "stretch", "place").agg(F.sum("size").alias("size"), F.first("extra").alias("extra"), F.first("before").alias("before"), F.first("full").alias("full"))
             .withColumn("until", F.col("before") + F.sum("size").over(W.partitionBy("pattern", "stretch").orderBy("place"))))
     return here.groupBy("pattern").agg(
-        F.max(F.when(F.col("until") - F.col("size") / 2 <= F.col("extra"), F.col("place"))).alias("cut"))
+        F.coalesce(F.max(F.when(F.col("until") - F.col("size") / 2 <= F.col("extra"), F.col("place"))), F.first("full")).alias("cut"))
 
 
 def word_count(text: str = "text") -> Column:

@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from facetrail.llm.mixing import mix, mixed_documents, route, targets_by_weight
+from facetrail.llm.mixing import cuts, mix, mixed_documents, route, targets_by_weight
 from tests.llm.corpora import frame, rows
 
 
@@ -46,3 +46,12 @@ def test_odd_rows_and_empty_table(spark):
     got = mix(frame(spark), F.array("source")).collect()
     assert len(got) == len(rows()) and sum(r.taken for r in got) > 0
     assert mix(frame(spark, []), F.array("source")).collect() == []
+
+
+def test_a_long_document_at_a_stretch_start_does_not_void_what_comes_before(spark):
+    # 2000 documents in two stretches: the first holds 2000 words, the second opens with a long document.
+    sized = [(["a"], i / 2000, 2 if i < 1000 else 5000 if i == 1000 else 1) for i in range(2000)]
+    data = spark.createDataFrame(sized, "pattern array<string>, place double, size long")
+    for extra, last in ((2020, 999), (1, 0), (2000, 999), (5000, 1000), (7010, 1010)):
+        wanted = spark.createDataFrame([(["a"], 2000, extra)], "pattern array<string>, docs long, extra long")
+        assert cuts(data, wanted).first().cut == last / 2000
