@@ -157,6 +157,7 @@ class PieceEncoder:
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, on which more threads only wait
         self.tokenizer = Tokenizer.from_str(tokenizer)
         space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -259,7 +260,8 @@ def read_documents(shards: DataFrame) -> DataFrame:
                      pa.array([zlib.crc32(shard.document(i).astype("<u4").tobytes()) for i in at], pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return shards.select("path", "start").repartition("path").mapInArrow(
+    # Given a number, Spark does not merge the few small rows into one task.
+    return shards.select("path", "start").repartition(max(1, shards.count())).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
