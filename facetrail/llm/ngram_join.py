@@ -187,7 +187,7 @@ def overlaps(task: pa.Table, n: int, percent: int) -> pa.Table:
                      "links": pa.array(links[found], pa.int64())})
 
 
-def join_by_ngrams(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def join_by_ngrams(docs: DataFrame, n: int = 5, percent: int = 80, among: DataFrame | None = None) -> DataFrame:
     """Groups of documents linked by n-gram overlap, one row per row of ``docs``.
 
     ``docs`` needs doc_id and text.  Two texts link when ``percent`` of the
@@ -195,9 +195,14 @@ def join_by_ngrams(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     doc_id, text_key, n_shingles, component_id (the smallest doc_id reachable by links),
     n_links (rows linked with this one) and first (whether id and text are those of the group's first row).  A text of fewer than n words
     has one n-gram, all of it; a null or blank text has none and no links.
-    Rows that share an id keep their own links.
+    Rows that share an id keep their own links.  With ``among`` only rows
+    whose doc_id it has take part.
     """
-    signed = written(signatures(docs, n, percent), "ngram-signatures")
+    signed = signatures(docs, n, percent)
+    if among is not None:
+        kept = among.select(F.col("doc_id").cast("long").alias("kept")).distinct()
+        signed = signed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    signed = written(signed, "ngram-signatures")
     sets = written(signed.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("n_shingles").alias("n_shingles"),
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("sample")), "ngram-sets")
@@ -228,12 +233,18 @@ def join_by_ngrams(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                     F.coalesce(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key") == F.col("group_first"), F.lit(True)).alias("first")))
 
 
-def keep_first_of_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the first document of each group of near-duplicates; a repeated row stays once."""
+def keep_first_of_group(docs: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+    """``docs`` with only the first document of each group of near-duplicates; a repeated row stays once.
+
+    ``texts`` (doc_id, text) has what to compare instead of the texts that
+    ``docs`` has now, such as whole texts that passages were cut from.  Then
+    an id stays whole if any of its texts is the first of a group.
+    """
     place = F.struct(F.col("doc_id").cast("long").alias("id"), F.col("text_key"))
-    firsts = join_by_ngrams(docs).where("first").select(place.alias("place")).distinct()
-    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("id"), text_key().alias("text_key")).alias("place"))
-    return keyed.join(firsts, "place", "left_semi").dropDuplicates(["place"]).select("row.*")
+    key = place if texts is None else F.struct(place["id"].alias("id"))
+    firsts = join_by_ngrams(docs if texts is None else texts, among=None if texts is None else docs).where("first")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id"), text_key().alias("text_key")).select("row", place.alias("place"), key.alias("key"))
+    return keyed.join(firsts.select(key.alias("key")).distinct(), "key", "left_semi").dropDuplicates(["place"]).select("row.*")
 
 
 def join_corpus_by_ngrams(spark: SparkSession, tables: str) -> DataFrame:
