@@ -26,6 +26,8 @@ from facetrail.llm.words import WordReader, Words, text_buffers, windows
 from facetrail.worker_code import ship_by_value
 
 MOST_WORDS = 25
+#: Text whose pieces are found together; working arrays take about 60 times as much.
+BYTES_AT_ONCE = 1 << 18
 #: What ends a sentence, and quotes and brackets that may close it.
 SENTENCE_ENDS, CLOSERS = ".!?。！？", "\"')]»”’"
 
@@ -61,7 +63,7 @@ def piece_windows_of(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray
     space around a piece does not count.
     """
     reader = WordReader(fold_case=False)
-    for lo, _, data, offsets in text_buffers(column):
+    for lo, _, data, offsets in text_buffers(column, BYTES_AT_ONCE):
         words = reader.read(data, offsets)
         n = len(words.start)
         if not n:
