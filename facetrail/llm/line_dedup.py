@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from facetrail.llm.store import corpus, text_key, written
+from facetrail.llm.store import corpus, written
 from facetrail.llm.words import WordReader, Words, text_buffers, windows
 from facetrail.worker_code import ship_by_value
 
@@ -91,6 +91,11 @@ def piece_windows_of(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray
             yield lo + row, keys, begin[at] - offsets[row], end[at + k - 1] - offsets[row]
 
 
+def text_mark() -> Column:
+    """32 bits of the text's hash: enough to tell apart the few texts that share an id, and half of what would be shuffled."""
+    return F.shiftright(F.xxhash64("text"), 32).cast("int")
+
+
 def piece_windows(docs: DataFrame, length: int) -> DataFrame:
     """One row per window of ``length`` consecutive pieces: doc_id, text_key, its hash and the bytes that it spans."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,11 +103,12 @@ def piece_windows(docs: DataFrame, length: int) -> DataFrame:
             for row, window, first, last in piece_windows_of(batch.column("text"), length):
                 rows = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(window.view(np.int64)), pa.array(first), pa.array(last)],
+                    [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(window.view(np.int64)),
+                     pa.array(first, pa.int32()), pa.array(last, pa.int32())],
                     ["doc_id", "text_key", "window", "first", "last"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text").mapInArrow(
-        cut, "doc_id long, text_key long, window long, first long, last long")
+    return docs.select(F.col("doc_id").cast("long"), text_mark().alias("text_key"), "text").mapInArrow(
+        cut, "doc_id long, text_key int, window long, first int, last int")
 
 
 def repeated_spans(docs: DataFrame, length: int = 3) -> DataFrame:
@@ -133,7 +139,7 @@ def deduplicate_lines(docs: DataFrame, length: int = 3) -> DataFrame:
     spans = (repeated_spans(docs, length).groupBy("doc_id", "text_key")
              .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"))
              .select(F.col("doc_id").alias("span_doc"), F.col("text_key").alias("span_text"), "spans"))
-    cut = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text", text_key().alias("text_key")).join(
+    cut = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text", text_mark().alias("text_key")).join(
         spans, F.col("doc_id").eqNullSafe(F.col("span_doc")) & (F.col("text_key") == F.col("span_text")), "left")
     raw = F.col("text").cast("binary")
     part = lambda first, last: F.substring(raw, (first + 1).cast("int"), (last - first).cast("int")).cast("string")
