@@ -113,7 +113,7 @@ def piece_windows(docs: DataFrame, length: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = 3) -> DataFrame:
     """Spans of bytes to remove per document: windows seen earlier, merged where they touch or overlap."""
-    found = written(piece_windows(docs, length), "piece-windows")
+    found = piece_windows(docs, length)  # used twice: cutting again takes less than half the corpus on disk
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "first")
     earliest = (found.groupBy("window").agg(F.min(place).alias("origin"), F.count("*").alias("places"))
                 .where("places > 1").select("window", "origin"))
