@@ -3,7 +3,7 @@ same tables, on the regular tables and on the copy with odd rows."""
 
 import pytest
 
-from facetrail.plans import certification, fault_analysis, profiles, records, web_sessions
+from facetrail.plans import certification, fault_analysis, profiles, records, visitors, web_sessions
 from facetrail.streaming import streams
 from tests.helpers import data_dir, same_rows
 
@@ -70,6 +70,8 @@ CASES = [
     (web_sessions.campaign_funnel, web_sessions.CAMPAIGN_FUNNEL_SQL),
     (web_sessions.session_anomaly_scores, web_sessions.SESSION_ANOMALY_SCORES_SQL),
     (web_sessions.user_profiles, web_sessions.USER_PROFILES_SQL),
+    (visitors.weekly_retention, visitors.WEEKLY_RETENTION_SQL),
+    (visitors.campaign_attribution, visitors.CAMPAIGN_ATTRIBUTION_SQL),
 ]
 
 
