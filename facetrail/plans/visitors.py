@@ -1,12 +1,15 @@
-"""What brings users to the site, and whether they come back."""
+"""What brings users to the site, what they look at together, and whether they come back."""
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from facetrail.operators.snapshots import attributes_as_of
 from facetrail.plans.web_sessions import load_session_props, load_views
+from facetrail.workspace import new_folder
 
 DAY = 86_400
 
@@ -89,3 +92,66 @@ credits AS (SELECT campaign, CAST(f = 1 AS BIGINT) AS a, CAST(l = 1 AS BIGINT) A
             UNION ALL SELECT NULL, 1, 1, 1 FROM p WHERE id NOT IN (SELECT id FROM m))
 SELECT campaign, CAST(sum(a) AS BIGINT) AS first_touch, CAST(sum(b) AS BIGINT) AS last_touch, CAST(sum(c) AS DOUBLE) AS shared_touch
 FROM credits GROUP BY campaign"""
+
+
+def related_pages(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
+    """The ``most`` pages that share sessions with each page most often, relative to how common both are.
+
+    Each two pages of a session meet once, through a join that splits a long
+    session over tasks, and are counted before they are shuffled.
+    """
+    seen = load_views(spark, root).select("user_id", "session_id", "page").distinct()
+    holding = seen.groupBy("page").agg(F.count("*").alias("n"))
+    both = (seen.withColumnRenamed("page", "a").join(seen.withColumnRenamed("page", "b"), ["user_id", "session_id"])
+            .where("a < b").groupBy("a", "b").agg(F.count("*").alias("sessions")))
+    sized = (both.join(holding.select(F.col("page").alias("a"), F.col("n").alias("n_a")), "a")
+             .join(holding.select(F.col("page").alias("b"), F.col("n").alias("n_b")), "b")
+             .withColumn("similarity", F.col("sessions") / (F.col("n_a") + F.col("n_b") - F.col("sessions"))))
+    ways = F.array(F.struct(F.col("a").alias("page"), F.col("b").alias("related_page")),
+                   F.struct(F.col("b").alias("page"), F.col("a").alias("related_page")))
+    order = Window.partitionBy("page").orderBy(F.desc("similarity"), "related_page")
+    return (sized.select(F.inline(ways), "sessions", "similarity").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= most).select("page", "related_page", "rank", "sessions", "similarity"))
+
+
+RELATED_PAGES_SQL = """
+WITH s AS (SELECT DISTINCT user_id, session_id, page FROM page_views),
+n AS (SELECT page, count(*) AS n FROM s GROUP BY page),
+b AS (SELECT x.page, y.page AS related_page, count(*) AS sessions
+      FROM s x JOIN s y ON x.user_id = y.user_id AND x.session_id = y.session_id AND x.page <> y.page GROUP BY ALL),
+r AS (SELECT b.*, sessions / (p.n + q.n - sessions) AS similarity
+      FROM b JOIN n p ON p.page = b.page JOIN n q ON q.page = related_page)
+SELECT page, related_page, CAST(row_number() OVER (PARTITION BY page ORDER BY similarity DESC, related_page) AS INTEGER) AS rank,
+       sessions, similarity
+FROM r QUALIFY rank <= 10"""
+
+
+def closest_grouping(points: DataFrame, groups: int, starts: int) -> KMeansModel:
+    """The tightest of several k-means groupings of the vectors in ``features``, each from another start."""
+    models = [KMeans(k=groups, maxIter=50, seed=seed).fit(points) for seed in range(1, starts + 1)]
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def user_segments(spark: SparkSession, root: str, groups: int = 6, starts: int = 8) -> DataFrame:
+    """Users in segments of similar behaviour: how recently they came, how often, and how long they stayed.
+
+    Sessions and time are compared by their logarithms, and all three
+    measures weigh the same.  Which segment has which number is open.
+    """
+    span = F.max("time") - F.min("time")
+    users = (load_views(spark, root).groupBy("user_id", "session_id").agg(F.max("time").alias("last_time"), span.alias("time_spent"))
+             .groupBy("user_id").agg(F.max("last_time").alias("last_time"), F.count("*").alias("sessions"), F.sum("time_spent").alias("time_spent")))
+    path = new_folder(spark, "user-activity")
+    users.write.parquet(path)
+    users = spark.read.parquet(path)
+    measures = [F.col("last_time").cast("double"), F.log("sessions"), F.log1p("time_spent")]
+    moments = users.agg(*[f(m) for m in measures for f in (F.avg, F.stddev_pop, F.min, F.max)]).first()
+    if moments[0] is None:
+        return users.withColumn("segment", F.lit(0))
+    scaled = [(m - F.lit(mean)) / F.lit(deviation) if low < high else F.lit(0.0)
+              for m, (mean, deviation, low, high) in zip(measures, zip(*[iter(moments)] * 4))]
+    points = users.withColumn("features", array_to_vector(F.array(*scaled)))
+    held = points.select("features").persist()
+    model = closest_grouping(held, groups, starts)
+    held.unpersist()
+    return model.transform(points).select("user_id", "last_time", "sessions", "time_spent", (F.col("prediction") + 1).alias("segment"))

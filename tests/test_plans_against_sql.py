@@ -72,6 +72,9 @@ CASES = [
     (web_sessions.user_profiles, web_sessions.USER_PROFILES_SQL),
     (visitors.weekly_retention, visitors.WEEKLY_RETENTION_SQL),
     (visitors.campaign_attribution, visitors.CAMPAIGN_ATTRIBUTION_SQL),
+    (visitors.related_pages, visitors.RELATED_PAGES_SQL),
+    (fault_analysis.failure_combinations, fault_analysis.FAILURE_COMBINATIONS_SQL),
+    (fault_analysis.tester_comparison, fault_analysis.TESTER_COMPARISON_SQL),
 ]
 
 
