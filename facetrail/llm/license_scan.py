@@ -4,8 +4,9 @@ Hashes of all two consecutive words are joined to the positions where they
 stand in the templates.  A hit votes for its diagonal, the offset between the
 text and the template: a whole template found word by word puts all its votes
 on one.  Words added or left out move the rest to a neighbouring diagonal, so
-votes on near diagonals are merged into one span, and a span counts when
-enough of the template's word pairs stand in it in order.
+votes on near diagonals are merged into one span.  A span is then verified
+in the order of the text: only a pair that stands later in the template than
+all before it counts, and enough of the template's pairs must.
 """
 
 from __future__ import annotations
@@ -33,25 +34,42 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 DECLARATIONS = {
     "apache-2.0": ["apache license version 2", "apache license 2", "apache license v2", "apache software license version 2",
                    "apache software license 2", "apache version 2 0", "apache 2 0"],
-    "mit": ["the mit license", "under mit license", "an mit license", "mit licensed", "under mit", "identifier mit"],
+    "mit": ["the mit license", "under mit license", "an mit license", "mit licensed", "identifier mit"],
     "bsd": ["bsd license", "bsd licensed", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd"],
-    "gpl": ["gnu gpl", "the gpl", "gpl license", "gpl version 2", "gpl version 3", "gpl v2", "gpl v3", "gpl 2 0", "gpl 3 0",
+    "gpl": ["gnu gpl", "gpl license", "gpl version 2", "gpl version 3", "gpl v2", "gpl v3", "gpl 2 0", "gpl 3 0",
             "under gplv2", "under gplv3", "the gplv2", "the gplv3"],
     "creative-commons": ["creative commons attribution", "creative commons license", "creative commons zero", "under creative commons"],
     "mpl": ["mozilla public license", "mpl version 2 0", "mpl 2 0"],
-    "isc": ["isc license", "isc licensed", "under isc", "identifier isc"],
+    "isc": ["isc license", "isc licensed", "identifier isc"],
     "unlicense": ["the unlicense", "under unlicense", "identifier unlicense"],
 }
 
-#: Opening words of common notices; most of one must be present, in order.
+#: Names that are words of other meanings too; they declare a license only after one of GRANTS.
+SHORT_NAMES = {"mit": "mit", "gpl": "gpl", "isc": "isc", "bsd": "bsd", "mpl": "mpl"}
+GRANTS = ("licensed under", "released under", "distributed under", "available under", "published under")
+
+#: Clauses of common license texts; most of one must be present, in order.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
+    "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache-2.0",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis "
+    "without warranties or conditions of any kind either express or implied": "apache-2.0",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute "
+    "sublicense and or sell copies of the software": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+    "in the documentation and or other materials provided with the distribution": "bsd",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software "
+    "foundation": "gpl",
     "this work is licensed under a creative commons attribution": "creative-commons",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "permission to use copy modify and or distribute this software for any purpose": "isc",
     "this is free and unencumbered software released into the public domain": "unlicense",
+    "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled "
+    "binary for any purpose commercial or non commercial and by any means": "unlicense",
 }
 LEAST_COVERED = 0.8
 #: Words that a copy of a notice may have more or less than the notice itself.
@@ -74,6 +92,7 @@ def template_pairs(spark: SparkSession, phrases: dict, notices: dict) -> DataFra
     rows = []
     declared = {text.replace("license", spelling): label for label, texts in DECLARATIONS.items() for text in texts
                 for spelling in ("license", "licence")}
+    declared |= {f"{grant} {article}{name}": label for name, label in SHORT_NAMES.items() for grant in GRANTS for article in ("", "the ")}
     for exact, base, templates in ((True, True, phrases), (True, False, declared), (False, False, notices)):
         for text, label in templates.items():
             keys = next(pairs_of(pa.array([text])))[1].view(np.int64).tolist()
@@ -119,17 +138,17 @@ def scan(docs: DataFrame, phrases: dict = PHRASES, notices: dict = NOTICES) -> D
     votes = (rolling_pairs(docs).join(F.broadcast(templates), "pair", "left")
              .where("template is not null or place < 0")
              .withColumn("diagonal", F.col("place") - F.col("at")))
-    lines = votes.groupBy("row", "template", "diagonal").agg(
-        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
-        F.first("exact").alias("exact"), F.first("base").alias("base"), F.first("pairs").alias("pairs"), F.count("template").alias("votes"))
     # A run of diagonals, each within reach of the one before, is one copy of a notice.
     near = W.partitionBy("row", "template").orderBy("diagonal")
-    gap = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > F.lit(MOST_SHIFT), F.lit(True)) | F.col("exact")
-    spans = (lines.withColumn("opens", gap.cast("int")).withColumn("span", F.sum("opens").over(near))
+    reach = F.when(F.col("exact"), 0).otherwise(MOST_SHIFT)
+    opens = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > reach, F.lit(True))
+    runs = votes.withColumn("opens", opens.cast("int")).withColumn("span", F.sum("opens").over(near))
+    before = W.partitionBy("row", "template", "span").orderBy("place", "at").rowsBetween(W.unboundedPreceding, -1)
+    spans = (runs.withColumn("further", F.col("at") > F.coalesce(F.max("at").over(before), F.lit(-1)))
              .groupBy("row", "template", "span")
              .agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
                   F.first("exact").alias("exact"), F.first("base").alias("base"), F.min("diagonal").alias("start"),
-                  F.least(F.lit(1.0), F.sum("votes") / F.first("pairs")).alias("covered")))
+                  (F.count_if("further") / F.first("pairs")).alias("covered")))
     whole = F.col("exact") & (F.col("covered") == 1)
     base = whole & F.col("base")
     found = whole | (~F.col("exact") & (F.col("covered") >= LEAST_COVERED))

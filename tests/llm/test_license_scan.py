@@ -37,12 +37,23 @@ def test_short_declarations_are_found(spark):
              "Licensed under the Apache Licence, Version 2.0.": "apache-2.0", "SPDX-License-Identifier: BSD-3-Clause": "bsd",
              "Distributed under the GPLv3": "gpl", "Under a Creative Commons license": "creative-commons",
              "Mozilla Public License 2.0": "mpl", "ISC License": "isc", "This is under the Unlicense.": "unlicense",
-             "A license to met the apache of version 2": ""}
+             "A license to met the apache of version 2": "", "Released under MIT.": "mit", "It is distributed under the GPL": "gpl",
+             "A study under MIT professors": "", "The GPL of Lyon": "", "under ISC rules": ""}
     data = [(i, "some text\n" + t, None, None, 1, "", 1) for i, t in enumerate(texts)]
     got = {r.doc_id: r for r in scan(frame(spark, data)).collect()}
     assert [got[i].labels for i in range(len(texts))] == list(texts.values())
     assert got[0].score == 1 and got[0].n_base == 0 and got[0].base_labels == ""
 
 
+def test_repeated_or_shuffled_parts_are_no_notice(spark):
+    whole = "permission is hereby granted free of charge to any person obtaining a copy"
+    texts = {"free of charge " * 5: "", "free of charge " * 5000: "", "free of charge " * 5 + whole: "mit", (whole + " ") * 2: "mit",
+             "obtaining a copy to any person free of charge permission is hereby granted": "",
+             whole.replace("free", "entirely free"): "mit"}
+    data = [(i, t, None, None, 1, "", 1) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.labels for r in scan(frame(spark, data)).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_empty_table(spark):
     assert scan(frame(spark, [])).collect() == []
