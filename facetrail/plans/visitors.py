@@ -127,16 +127,18 @@ FROM r QUALIFY rank <= 10"""
 
 
 def closest_grouping(points: DataFrame, groups: int, starts: int) -> KMeansModel:
-    """The tightest of several k-means groupings of the vectors in ``features``, each from another start."""
-    models = [KMeans(k=groups, maxIter=50, seed=seed).fit(points) for seed in range(1, starts + 1)]
+    """The tightest of several k-means groupings of the weighted vectors in ``features``, each from another start."""
+    models = [KMeans(k=groups, maxIter=20, tol=0.001, weightCol="weight", solver="row", seed=seed).fit(points) for seed in range(1, starts + 1)]
     return min(models, key=lambda model: model.summary.trainingCost)
 
 
-def user_segments(spark: SparkSession, root: str, groups: int = 6, starts: int = 8) -> DataFrame:
+def user_segments(spark: SparkSession, root: str, groups: int = 6, starts: int = 5) -> DataFrame:
     """Users in segments of similar behaviour: how recently they came, how often, and how long they stayed.
 
     Sessions and time are compared by their logarithms, and all three
-    measures weigh the same.  Which segment has which number is open.
+    measures weigh the same.  Which segment has which number is open.  The
+    grouping is found on users counted in cells of a twentieth of a standard
+    deviation, of which there are far fewer than users.
     """
     span = F.max("time") - F.min("time")
     users = (load_views(spark, root).groupBy("user_id", "session_id").agg(F.max("time").alias("last_time"), span.alias("time_spent"))
@@ -150,8 +152,8 @@ def user_segments(spark: SparkSession, root: str, groups: int = 6, starts: int =
         return users.withColumn("segment", F.lit(0))
     scaled = [(m - F.lit(mean)) / F.lit(deviation) if low < high else F.lit(0.0)
               for m, (mean, deviation, low, high) in zip(measures, zip(*[iter(moments)] * 4))]
-    points = users.withColumn("features", array_to_vector(F.array(*scaled)))
-    held = points.select("features").persist()
+    cells = users.groupBy(F.array(*[F.round(m * 20) / 20 for m in scaled]).alias("cell")).agg(F.count("*").cast("double").alias("weight"))
+    held = cells.select(array_to_vector("cell").alias("features"), "weight").persist()
     model = closest_grouping(held, groups, starts)
     held.unpersist()
-    return model.transform(points).select("user_id", "last_time", "sessions", "time_spent", (F.col("prediction") + 1).alias("segment"))
+    return model.transform(users.withColumn("features", array_to_vector(F.array(*scaled)))).select("user_id", "last_time", "sessions", "time_spent", (F.col("prediction") + 1).alias("segment"))
