@@ -8,8 +8,9 @@ within blocks of rows that can hold a link:
 1. Each text becomes a set of n-gram hashes, a fingerprint of the set and
    min-hash band keys.  Texts of one fingerprint are one row of the matrix.
 2. Rows that share a band key, directly or through others, form a cluster.
-   Two sets of similarity 0.85 share none of 32 bands of 5 with probability
-   below 1e-8; unrelated sets practically never share one.
+   Number and length of the bands follow from the similarity asked for, so
+   that two sets just similar enough share none with probability below 1e-5
+   (1e-8 at 0.85); unrelated sets rarely share one.
 3. Inside a cluster, overlaps are counted exactly.  A large cluster is cut by
    set size and hash into cells of bounded size, and every two cells whose
    sizes allow a link meet in a task of their own.
@@ -17,6 +18,7 @@ within blocks of rows that can hold a link:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,8 @@ from facetrail.llm.store import corpus, text_key, written
 from facetrail.llm.words import WordReader, mix, text_buffers, windows
 from facetrail.worker_code import ship_by_value
 
-BANDS, BAND_ROWS = 32, 5
+#: Bands are as long as they can be while fewer than MOST_BANDS keep the odds of missing a link below MISSED.
+LONGEST_BAND, FEWEST_BANDS, MOST_BANDS, MISSED = 5, 32, 128, 1e-5
 #: Documents and n-grams that one cell of a cluster holds at most, on average.
 CELL_DOCS, CELL_NGRAMS = 2000, 1_000_000
 #: Values of the filter that keeps texts without near copies out of a shuffle; it never has more rows.
@@ -58,13 +61,23 @@ def fingerprint(grams: np.ndarray) -> bytes:
     return np.array([mix(grams).sum(), mix(grams ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum()], np.uint64).tobytes()
 
 
+def band_layout(percent: int) -> tuple[int, int]:
+    """Number and length of the bands that find sets of this similarity."""
+    for length in range(LONGEST_BAND, 0, -1):
+        shared = min(percent / 100, 0.999) ** length
+        bands = max(FEWEST_BANDS, math.ceil(math.log(MISSED) / math.log1p(-shared)))
+        if bands <= MOST_BANDS:
+            break
+    return bands, length
+
+
 def band_keys(sets: list[np.ndarray], seeds: np.ndarray) -> np.ndarray:
-    """Keys of each set's bands of minima under random orders (rows: sets)."""
+    """Keys of each set's bands of minima under random orders; ``seeds`` has a row per band, the result a row per set."""
     joined = np.concatenate(sets)
     firsts = np.cumsum([0, *map(len, sets[:-1])])
-    keys = np.zeros((len(sets), BANDS), np.uint64)
-    for i, seed in enumerate(seeds):
-        keys[:, i // BAND_ROWS] += mix(np.minimum.reduceat(joined * seed, firsts) + np.uint64(i))
+    keys = np.zeros((len(sets), len(seeds)), np.uint64)
+    for i, seed in enumerate(seeds.ravel()):
+        keys[:, i // seeds.shape[1]] += mix(np.minimum.reduceat(joined * seed, firsts) + np.uint64(i))
     return mix(keys)
 
 
@@ -72,9 +85,10 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """doc_id, text_key, n_shingles, digest and bands of each row; digest is null without words."""
     # Smaller sets only link when they are equal: one n-gram more is too much of their union.
     least = next((k for k in range(1, 1000) if 100 * k >= percent * (k + 1)), 1 << 60)
+    bands_of, length = band_layout(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+        seeds = (mix(np.arange(1, bands_of * length + 1, dtype=np.uint64)) | np.uint64(1)).reshape(bands_of, length)
         for batch in batches:
             sizes, digests, bands = [], [], []
             pending: list[tuple[int, np.ndarray]] = []
@@ -195,6 +209,7 @@ def join_by_ngrams(docs: DataFrame, n: int = 5, percent: int = 80, among: DataFr
     doc_id, text_key, n_shingles, component_id (the smallest doc_id reachable by links),
     n_links (rows linked with this one) and first (whether id and text are those of the group's first row).  A text of fewer than n words
     has one n-gram, all of it; a null or blank text has none and no links.
+    ``percent`` is from 1 to 100; below 10 the odds of missing a link are kept by more bands, at a cost.
     Rows that share an id keep their own links.  With ``among`` only rows
     whose doc_id it has take part.
     """

@@ -52,6 +52,19 @@ def test_groups_match_brute_force(spark, monkeypatch, cell):
         assert got == brute_force(data, n, percent)
 
 
+def test_loose_links_match_brute_force(spark):
+    data = near_copies(seed=4, n=80)
+    got = Counter((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in join_by_ngrams(frame(spark, data), 5, 50).collect())
+    assert got == brute_force(data, 5, 50)
+
+
+def test_bands_find_sets_at_the_limit():
+    for percent in range(1, 101):
+        bands, length = ngram_join.band_layout(percent)
+        assert (1 - (percent / 100) ** length) ** bands <= 1.01e-5
+    assert ngram_join.band_layout(85) == ngram_join.band_layout(80) == (32, 5)
+
+
 def test_smallest_sets_that_can_link(spark):
     data = [(i, " ".join("abcdefghijkl"[:k]), None, None, 1, "", 1) for i, k in enumerate((7, 8, 9, 10, 11))]
     got = Counter((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in join_by_ngrams(frame(spark, data), 4, 80).collect())
