@@ -18,6 +18,8 @@ from facetrail.workspace import new_folder
 #: Bits examined in one pass over the sizes of the shards that are still too large.
 BITS_A_PASS = 8
 HASH_BITS = 62
+#: Shards that a directory sent to every executor may have: about ten megabytes.
+MOST_BROADCAST = 200_000
 
 
 def leading(bits: Column, n: Column) -> Column:
@@ -75,15 +77,20 @@ def place_of() -> Column:
 def with_shard(rows: DataFrame, shards: DataFrame) -> DataFrame:
     """``rows``, which have a ``place``, with the name, shard_bytes and shard_docs of their shard.
 
-    The directory takes a few dozen bytes a shard and goes to every executor, so rows stay where they are.
+    A directory of up to ``MOST_BROADCAST`` shards goes to every executor, so
+    rows stay where they are.  A larger one is joined to the places alone,
+    and only then to the rows.
     """
-    depths = [row.depth for row in shards.select("depth").distinct().collect()]
+    depths = sorted(row.depth for row in shards.select("depth").distinct().collect())
     # A document has one prefix per depth in use; exactly one of them is a shard.
     tried = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), leading(F.col("place"), F.lit(d)).alias("prefix"))
-                                for d in sorted(depths)])) if depths else F.explode(F.array().cast("array<struct<depth:int,prefix:bigint>>"))
+                                for d in depths]).cast("array<struct<depth:int,prefix:bigint>>"))
     name = F.when(F.col("depth") == 0, "all").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
     named = shards.select(F.struct("depth", "prefix").alias("at"), name.alias("shard"), "shard_bytes", "shard_docs")
-    return rows.withColumn("at", tried).join(F.broadcast(named), "at").drop("at", "place")
+    if shards.count() <= MOST_BROADCAST:
+        return rows.withColumn("at", tried).join(F.broadcast(named), "at").drop("at", "place")
+    placed = rows.select("place").distinct().withColumn("at", tried).join(named, "at").drop("at")
+    return rows.join(placed, "place").drop("place")
 
 
 def assign_shards(docs: DataFrame, most_bytes: int = 1 << 20) -> DataFrame:
@@ -98,9 +105,12 @@ def assign_shards(docs: DataFrame, most_bytes: int = 1 << 20) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, most_bytes: int = 1 << 20) -> DataFrame:
-    """Store ``docs``, all columns, in one folder per shard in shared storage; returns them as read back, with the column ``shard``."""
+    """Store ``docs``, all columns, in one folder per shard in shared storage; returns them as read back.
+
+    Adds the column ``shard``; a column of that name in ``docs`` gives way.
+    """
     shards = written(directory(document_sizes(docs), most_bytes), "shard-directory")
-    rows = docs.select(F.struct("*").alias("doc"), place_of().alias("place"))
+    rows = docs.select(F.struct(*docs.drop("shard").columns).alias("doc"), place_of().alias("place"))
     dealt = with_shard(rows, shards).select("doc.*", "shard").repartition("shard")
     path = new_folder(docs.sparkSession, "shards")
     dealt.write.partitionBy("shard").parquet(path)

@@ -1,5 +1,6 @@
 from collections import Counter
 
+from facetrail.llm import sharding
 from facetrail.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import frame, rows
 
@@ -44,3 +45,17 @@ def test_documents_are_stored_whole_in_their_shards(spark):
     assert len(files) == len({r.shard for r in files}) > 1 and all(f"/shard={r.shard}/" in r.file for r in files)
     assert Counter((r.doc_id, r.shard) for r in stored.collect()) == Counter((r.doc_id, r.shard) for r in assign_shards(docs, limit).collect())
     assert write_shards(frame(spark, [])).collect() == []
+
+
+def test_a_large_directory_places_documents_alike(spark, monkeypatch):
+    docs = frame(spark, rows(n=400))
+    want = Counter(map(tuple, assign_shards(docs, 3000).collect()))
+    monkeypatch.setattr(sharding, "MOST_BROADCAST", 0)
+    assert Counter(map(tuple, assign_shards(docs, 3000).collect())) == want
+    assert write_shards(docs, 3000).count() == docs.count()
+
+
+def test_a_shard_column_gives_way(spark):
+    docs = spark.createDataFrame([(1, "a", "old"), (2, None, None)], "doc_id long, text string, Shard string")
+    stored = write_shards(docs)
+    assert stored.columns == ["doc_id", "text", "shard"] and sorted(map(tuple, stored.collect())) == [(1, "a", "all"), (2, None, "all")]
