@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -139,12 +139,15 @@ def quarantine_table(spark: SparkSession, state: str) -> DataFrame:
 
 # ------------------------------------------------------------ page dwell
 
-DWELL_OUT = "user_id string, session_id string, page string, len bigint"
+#: Time units (seconds) of a session that are kept and revised together.
+DWELL_STRETCH = 900
+#: ``first`` and ``last`` are the times of a stretch's first and last view, on the row of the last view's page only.
+DWELL_OUT = "user_id string, session_id string, stretch bigint, page string, len bigint, first bigint, last bigint"
 DWELL_STATE = "times array<bigint>, pages array<string>"
 
 
 def _dwell_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Merge a session's new views into its stored views and re-emit all its page dwells."""
+    """Merge new views of a stretch of a session into its stored views and emit the stretch's page dwells."""
     parts = [b[["time", "page"]] for b in batches]
     if state.exists:
         old_times, old_pages = state.get
@@ -157,28 +160,35 @@ def _dwell_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
     state.update((times.tolist(), pages.tolist()))
     uniq, slot = np.unique(pages, return_inverse=True)
     lens = np.zeros(len(uniq), dtype="int64")
-    if len(times) > 1:
-        np.add.at(lens, slot[:-1], times[1:] - times[:-1])
-    yield pd.DataFrame({"user_id": key[0], "session_id": key[1], "page": uniq, "len": lens})
+    np.add.at(lens, slot[:-1], np.diff(times))
+    ends = pd.DataFrame({"first": times[:1], "last": times[-1:]}, index=slot[-1:], dtype="Int64")
+    yield pd.DataFrame({"user_id": key[0], "session_id": key[1], "stretch": key[2], "page": uniq, "len": lens}).join(ends)
 
 
 def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int = 4,
                    trigger: dict | None = None, state_partitions: int | None = None):
     """Time on page per session, revised whenever a late view lands inside a session.
 
-    State per session is its views so far; no view is dropped however late
-    it arrives, so state lives as long as the session key.
+    A session is kept in stretches of ``DWELL_STRETCH``, each with a state of
+    its own.  A view, however late, reads and rewrites only its stretch; the
+    gaps between stretches are added when the table is read.  No view is
+    dropped, so state lives as long as the session key.
     """
-    views = landed_stream(spark, source, VIEWS_SCHEMA, max_files)
-    out = views.groupBy("user_id", "session_id").applyInPandasWithState(
+    views = landed_stream(spark, source, VIEWS_SCHEMA, max_files).withColumn("stretch", F.expr(f"time div {DWELL_STRETCH}L"))
+    out = views.groupBy("user_id", "session_id", "stretch").applyInPandasWithState(
         _dwell_update, DWELL_OUT, DWELL_STATE, "update", GroupStateTimeout.NoTimeout)
     return _start(out, state, "page_dwell", "update", trigger=trigger,
                   state_partitions=state_partitions)
 
 
 def page_dwell_table(spark: SparkSession, state: str) -> DataFrame:
-    sink = read_batches(spark, f"{state}/sink", DWELL_OUT)
-    return latest_group(sink, ["user_id", "session_id"]).select("user_id", "session_id", "page", "len")
+    """Time on page per session so far: the dwells within its stretches and the gaps from one stretch to the next."""
+    session = ["user_id", "session_id"]
+    sink = read_batches(spark, f"{state}/sink", DWELL_OUT).repartition(*session)  # serves all steps below
+    later = Window.partitionBy(*session).orderBy(F.col("stretch").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    gap = F.min("first").over(later) - F.col("last")
+    return (latest_group(sink, [*session, "stretch"]).withColumn("gap", gap)
+            .groupBy(*session, "page").agg(F.sum(F.col("len") + F.coalesce("gap", F.lit(0))).alias("len")))
 
 
 # ------------------------------------------------------------ snapshots

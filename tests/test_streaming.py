@@ -55,6 +55,23 @@ def test_stream_dwell_revises_sessions_for_late_views(spark):
         "user_id", "session_id", "page", "len").collect())
 
 
+def test_stream_dwell_rewrites_only_the_stretch_of_a_late_view(spark):
+    rng = random.Random(3)
+    long = streams.DWELL_STRETCH
+    rows = [("u", rng.choice("st"), rng.choice("abc"), rng.randint(-3 * long, 9 * long)) for _ in range(300)]
+    rows += [("u", "s", "b", 20 * long), ("u", "s", "a", 20 * long), ("v", "s", "a", 7)]
+    late = [("u", "s", "z", 4 * long + 5)]
+    src, st = new_folder(spark, "src"), new_folder(spark, "st")
+    for part in (rows[1::2], rows[::2], late):
+        land(spark.createDataFrame(part, streams.VIEWS_SCHEMA), src)
+        streams.run_page_dwell(spark, src, st)
+    want = sessions.page_dwell(spark.createDataFrame(rows + late, streams.VIEWS_SCHEMA))
+    assert sorted(streams.page_dwell_table(spark, st).collect()) == sorted(want.select(
+        "user_id", "session_id", "page", "len").collect())
+    revised = spark.read.parquet(f"{st}/sink").where("batch_id = 2")
+    assert {(r.session_id, r.stretch) for r in revised.collect()} == {("s", 4)}
+
+
 def test_stream_snapshots_update_on_late_lines(spark):
     a_src, e_src, st = new_folder(spark, "a"), new_folder(spark, "e"), new_folder(spark, "st")
     land(landed(spark, ATTR_LINES[:4], 1), a_src)
