@@ -5,8 +5,8 @@ documents: those that are far more frequent in toxic than in other text.
 Each document is then described by lexicon densities, by how often lexicon
 words stand near a second-person pronoun, and by rates of capitals,
 punctuation and disguised words.  Gradient-boosted trees turn these into a
-score, and isotonic regression, fitted on documents that the trees have not
-seen, makes the score a probability.
+score, and isotonic regression makes the score a probability.  Half of the
+documents that it is fitted on were kept from the trees.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ MOST_LABELLED = 50_000
 #: A lexicon entry stands in at least so many toxic documents, and in so many
 #: times as large a share of toxic documents as of others.
 LEAST_TOXIC_DOCS, LEAST_RATIO = 4, 8.0
+#: Of those, the lexicon keeps so many at most.
 LEXICON_SIZE = 5000
 #: Whole words and words' first bytes are entries, so that inflected and compound forms count.
 BEGINNINGS = (None, 4, 5, 6)
