@@ -1,8 +1,10 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from facetrail.functions.payloads import decode_messages
 from facetrail.functions.records import coerce_record_types, fill_record_defaults, project_fields
+from facetrail.sources import protobuf
 from facetrail.sources.protobuf import (ATTRIBUTE_MESSAGE, HISTORY_MESSAGE, decode_messages as decode_pb,
                                         encode_messages, read_protobuf, unit_messages_descriptor, write_protobuf)
 from facetrail.workspace import new_folder
@@ -34,6 +36,22 @@ def test_sequence_file_round_trip_of_histories(spark):
     assert [(a.serial_num, a.value, a.int) for a in filled.attributes] == [("", "", 0), ("", "x", 0)]
 
 
+def test_a_long_history_is_coded_in_parts(monkeypatch):
+    """However many changes a unit has, few of them are Python objects at once."""
+    monkeypatch.setattr(protobuf, "MOST_MESSAGES", 7)
+    monkeypatch.setattr(protobuf, "BATCH_BYTES", 600)
+    most, fill, column = [], protobuf._fill, protobuf._column
+    monkeypatch.setattr(protobuf, "_fill", lambda held, *rest: (most.append(len(held)), fill(held, *rest)))
+    monkeypatch.setattr(protobuf, "_column", lambda held, *rest: (most.append(len(held)), column(held, *rest))[1])
+    rows = [{"serial_num": f"s{i}", "attributes": [{"seq": k, "name": f"n{k}"} for k in range(n)]} for i, n in enumerate([0, 50, 3, 7, 14, 0, 1])]
+    batch = pa.RecordBatch.from_pylist(rows)
+    raw = [r for part in protobuf._serialized([batch], DESC, HISTORY_MESSAGE) for r in part]
+    back = protobuf._Decoder(DESC, HISTORY_MESSAGE, ["serial_num", "attributes"], None).batch(raw).to_pylist()
+    assert [(r["serial_num"], [(a["seq"], a["name"]) for a in r["attributes"]]) for r in back] == [
+        (r["serial_num"], [(a["seq"], a["name"]) for a in r["attributes"]]) for r in rows]
+    assert max(most) == 7
+
+
 def test_missing_required_field_fails(spark):
     df = spark.createDataFrame([("u", 5, None)], "serial_num string, seq bigint, name string")
     with pytest.raises(Exception):
