@@ -62,6 +62,18 @@ def events_with_history(events: DataFrame, attrs: DataFrame, key: str = "serial_
     return events.join(attrs.select(key), on=key, how="left_semi")
 
 
+def join_events(attrs: DataFrame, events: DataFrame, key: str, parts: Sequence[str], salts: int = 16) -> DataFrame:
+    """Attribute rows joined to the events of their entity, each entity's rows dealt over ``salts`` tasks by the columns ``parts``.
+
+    Every task needs the events, so there are ``salts`` copies of them.  They
+    are sorted and never broadcast: Spark estimates their size from the files
+    read, without the copies, and a broadcast passes through the driver.
+    """
+    salt = F.pmod(F.xxhash64(*parts), F.lit(salts)).cast("int")
+    copies = events.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return attrs.withColumn("_salt", salt).join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def history_as_of(events: DataFrame, attrs: DataFrame, key: str = "serial_num", seq: str = "seq",
                   event_seq: str = "event_seq") -> DataFrame:
     """Every attribute row paired with its entity's event when ``seq <= event seq``.
@@ -149,15 +161,13 @@ def attributes_as_of_one(events: DataFrame, attrs: DataFrame, key: str = "serial
     over ``salts`` tasks, so neither an entity nor a history is ever in one.
     ``latest`` names a column for the value of the last change of all.
     """
-    salt = F.pmod(F.xxhash64(name, seq, value), F.lit(salts)).cast("int")
-    cutoffs = events.select(F.struct(*events.columns).alias("_event"), key, F.col(seq).alias("_until"),
-                            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
+    cutoffs = events.select(F.struct(*events.columns).alias("_event"), key, F.col(seq).alias("_until"))
     change = F.struct(F.col(seq).alias("s"), F.col(value).alias("v"))
     best = [F.max(F.when(F.col(seq) <= F.col("_until"), change)).alias("_held")]
     if latest:
         best.append(F.max(change).alias("_latest"))
     values = [F.col(f"{c}.v").alias(out) for c, out in (("_held", as_of), ("_latest", latest)) if out]
-    held = attrs.select(key, seq, name, value).withColumn("_salt", salt).join(cutoffs, [key, "_salt"])
+    held = join_events(attrs.select(key, seq, name, value), cutoffs, key, [name, seq, value], salts)
     return (held.groupBy("_event", name).agg(*best)
             .select("_event.*", name, *values))
 
