@@ -21,13 +21,16 @@ CHANGES = "serial_num string, name string, seq bigint, value string"
 
 
 def collapse_changes(changes: DataFrame, events: DataFrame) -> DataFrame:
-    """The changes that can still matter to a snapshot, given the events known so far."""
+    """The changes that can still matter to a snapshot, given the events known so far.
+
+    The events grow with all that has landed, so they are sorted for the join and never broadcast.
+    """
     known = events.groupBy("serial_num").agg(F.max("seq").alias("_until"))
     # Steps stay apart only while the event is unknown.
     part = F.when(F.col("_until").isNull(), F.struct(F.lit(0).alias("side"), F.col("seq").alias("step"))).otherwise(
         F.struct(F.when(F.col("seq") <= F.col("_until"), 1).otherwise(2).alias("side"), F.lit(None).cast("bigint").alias("step")))
     last = F.max(F.struct("seq", "value"))
-    return (changes.join(known, "serial_num", "left").groupBy("serial_num", "name", part.alias("_part")).agg(last.alias("_last"))
+    return (changes.join(known.hint("merge"), "serial_num", "left").groupBy("serial_num", "name", part.alias("_part")).agg(last.alias("_last"))
             .select("serial_num", "name", "_last.seq", "_last.value"))
 
 
@@ -46,5 +49,5 @@ def update_snapshots(lines: DataFrame, state: str, n: int, out: str) -> None:
     write_run(new_changes, f"{state}/changes", n, CHANGES, lambda rows: collapse_changes(rows, events))
     touched = new_changes.select("serial_num").unionByName(new_events.select("serial_num")).distinct()
     changes = read_runs(spark, f"{state}/changes", runs_until(n), CHANGES)
-    found = snapshot_as_of(events.join(touched, "serial_num", "left_semi"), changes, on_multiple="error")
+    found = snapshot_as_of(events.join(touched.hint("merge"), "serial_num", "left_semi"), changes, on_multiple="error")
     found.select("serial_num", "status", "seq", "attributes").write.mode("overwrite").parquet(out)
