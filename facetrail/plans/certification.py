@@ -245,7 +245,7 @@ def late_arrivals_changing_snapshots(spark: SparkSession, root: str) -> DataFram
     attrs = load_attributes(spark, root, keep_source=True).withColumn("_day", landing_date(F.col("file")))
     events = load_events(spark, root, keep_source=True).select(
         "serial_num", F.col("seq").alias("event_seq"), landing_date(F.col("file")).alias("_event_day"))
-    joined = attrs.join(events, on="serial_num")
+    joined = snapshots.join_events(attrs, events, "serial_num", ["file", "line_no"])
     return joined.where((F.col("seq") <= F.col("event_seq")) & (F.col("_day") > F.col("_event_day"))).select(
         "file", "line_no", "serial_num", "seq", "name", "event_seq")
 

@@ -3,8 +3,9 @@ enumerates pairs, and JVM-only jobs run no Python operator."""
 
 import pytest
 
-from facetrail.operators import sessions
+from facetrail.operators import sessions, snapshots
 from facetrail.plans import certification, web_sessions
+from facetrail.streaming.snapshot_upkeep import collapse_changes
 from tests.helpers import data_dir
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
@@ -42,3 +43,12 @@ def test_scans_are_pruned_and_filtered(spark):
     plan = plan_of(certification.count_by_seq(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<line:string>" in plan or "struct<line:string>" in plan
     assert "PushedFilters: [IsNotNull(line), Not(EqualTo(line,))]" in plan
+
+
+def test_events_are_never_broadcast_in_copies(spark):
+    events = spark.createDataFrame([("u1", 6, "P")], "serial_num string, seq bigint, status string")
+    attrs = spark.createDataFrame([("u1", 5, "fw", "b"), ("u1", 7, "fw", "c")], "serial_num string, seq bigint, name string, value string")
+    found = snapshots.snapshot_as_of(events, attrs)
+    assert found.first().attributes == {"fw": "b"}
+    for df in (found, collapse_changes(attrs, events), certification.late_arrivals_changing_snapshots(spark, data_dir("sf0.001"))):
+        assert "Broadcast" not in plan_of(df)
