@@ -11,13 +11,8 @@ current result from the state folder.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from facetrail.operators.history import count_by_seq
 from facetrail.operators.quality import join_verdicts, split_by_verdict, validate_attribute_lines
@@ -141,28 +136,18 @@ def quarantine_table(spark: SparkSession, state: str) -> DataFrame:
 
 #: Time units (seconds) of a session that are kept and revised together.
 DWELL_STRETCH = 900
-#: ``first`` and ``last`` are the times of a stretch's first and last view, on the row of the last view's page only.
+#: One row per view; ``first`` and ``last`` are the times of a stretch's first and last view, on the last view's row only.
 DWELL_OUT = "user_id string, session_id string, stretch bigint, page string, len bigint, first bigint, last bigint"
-DWELL_STATE = "times array<bigint>, pages array<string>"
-
-
-def _dwell_update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Merge new views of a stretch of a session into its stored views and emit the stretch's page dwells."""
-    parts = [b[["time", "page"]] for b in batches]
-    if state.exists:
-        old_times, old_pages = state.get
-        parts.insert(0, pd.DataFrame({"time": list(old_times), "page": list(old_pages)}))
-    views = pd.concat(parts, ignore_index=True)
-    times = views["time"].to_numpy(dtype="int64")
-    pages = views["page"].to_numpy(dtype=object)
-    order = np.lexsort((pages, times))
-    times, pages = times[order], pages[order]
-    state.update((times.tolist(), pages.tolist()))
-    uniq, slot = np.unique(pages, return_inverse=True)
-    lens = np.zeros(len(uniq), dtype="int64")
-    np.add.at(lens, slot[:-1], np.diff(times))
-    ends = pd.DataFrame({"first": times[:1], "last": times[-1:]}, index=slot[-1:], dtype="Int64")
-    yield pd.DataFrame({"user_id": key[0], "session_id": key[1], "stretch": key[2], "page": uniq, "len": lens}).join(ends)
+
+
+def _view_dwells(views: Column) -> Column:
+    """The views of a stretch, sorted, as (page, len, first, last); the last view has no dwell yet."""
+    def dwell(view: Column, at: Column) -> Column:
+        following = F.get(views, at + 1)["time"]
+        edge = lambda time: F.when(following.isNull(), time)
+        return F.struct(view["page"].alias("page"), F.coalesce(following - view["time"], F.lit(0)).alias("len"),
+                        edge(F.get(views, F.lit(0))["time"]).alias("first"), edge(view["time"]).alias("last"))
+    return F.transform(views, dwell)
 
 
 def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int = 4,
@@ -175,8 +160,9 @@ def run_page_dwell(spark: SparkSession, source: str, state: str, max_files: int
     dropped, so state lives as long as the session key.
     """
     views = landed_stream(spark, source, VIEWS_SCHEMA, max_files).withColumn("stretch", F.expr(f"time div {DWELL_STRETCH}L"))
-    out = views.groupBy("user_id", "session_id", "stretch").applyInPandasWithState(
-        _dwell_update, DWELL_OUT, DWELL_STATE, "update", GroupStateTimeout.NoTimeout)
+    keys = ["user_id", "session_id", "stretch"]
+    held = views.groupBy(*keys).agg(F.collect_list(F.struct("time", "page")).alias("views")).withColumn("views", F.array_sort("views"))
+    out = held.select(*keys, F.inline(_view_dwells(F.col("views"))))
     return _start(out, state, "page_dwell", "update", trigger=trigger,
                   state_partitions=state_partitions)
 
@@ -217,8 +203,3 @@ def snapshots_table(spark: SparkSession, state: str) -> DataFrame:
     snaps = read_batches(spark, f"{state}/snapshots",
                          "serial_num string, status string, seq bigint, attributes map<string,string>")
     return latest_group(snaps, ["serial_num"]).select("serial_num", "status", "seq", "attributes")
-
-
-from facetrail.worker_code import ship_by_value
-
-ship_by_value(__name__)

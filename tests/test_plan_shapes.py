@@ -5,6 +5,7 @@ import pytest
 
 from facetrail.operators import sessions, snapshots
 from facetrail.plans import certification, web_sessions
+from facetrail.streaming import streams
 from facetrail.streaming.snapshot_upkeep import collapse_changes
 from tests.helpers import data_dir
 
@@ -52,3 +53,10 @@ def test_events_are_never_broadcast_in_copies(spark):
     assert found.first().attributes == {"fw": "b"}
     for df in (found, collapse_changes(attrs, events), certification.late_arrivals_changing_snapshots(spark, data_dir("sf0.001"))):
         assert "Broadcast" not in plan_of(df)
+
+
+def test_stream_dwell_keeps_its_state_without_python(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(streams, "_start", lambda df, *rest, **more: plans.append(df._jdf.queryExecution().analyzed().toString()))
+    streams.run_page_dwell(spark, data_dir("sf0.001"), "unused")
+    assert "Aggregate" in plans[0] and "InPandas" not in plans[0]
