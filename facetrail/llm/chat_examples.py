@@ -1,12 +1,10 @@
 """Training examples from conversations, one for every assistant turn.
 
-An example has all turns before a reply as its context, and only the reply's
-text is trained on.  Contexts of one conversation are beginnings of each
-other, so the formatted conversation is stored once, cut at its replies: an
-example holds the ``prompt`` that follows the reply before, its ``reply``, and
-``context_chars``, how much of the conversation comes before the reply.  Rows
-thus grow with the conversation and not with its square; ``with_context``
-puts as much of the context in front as a model reads.
+An example has all turns before a reply as its ``context``, and only the
+text of its ``reply`` is trained on.  Contexts of one conversation are
+beginnings of each other, so together they grow with the square of its
+length; ``prompt`` is the part of a context that follows the reply before, and
+``with_context`` leaves of each context as much as a model reads.
 
 A turn reads ``<|im_start|>role``, a line break, the text and ``<|im_end|>``
 with a line break.  So that no text can pass for such a mark, every ``<|`` in
@@ -34,14 +32,14 @@ def restored(text: Column) -> Column:
 
 
 def reply_examples(turns: DataFrame) -> DataFrame:
-    """conv_id, example (from 1), context_chars, prompt and reply of every assistant turn.
+    """conv_id, example (from 1), context, context_chars, prompt and reply of every assistant turn.
 
     ``turns`` needs conv_id, turn, role and text; other columns take no part.
     Turns are in order of turn (null last), then role and text; repeated
     rows are turns of their own.  A null role or text is empty, and null ids
     are one conversation.  Each conversation has one more row without a
-    reply, whose prompt closes the last one and holds the turns after it: all
-    prompts and replies in order are the formatted conversation.
+    reply, whose prompt closes the last one and holds the turns after it: its
+    context is the whole formatted conversation.
     """
     order = [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
     before = W.partitionBy("conv_id").orderBy(*order).rowsBetween(W.unboundedPreceding, -1)
@@ -62,31 +60,28 @@ def reply_examples(turns: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("at", "prompt"))).alias("prompts"), F.max("reply").alias("reply"),
         F.max("context_chars").alias("context_chars"), F.min("at").alias("first"))
     prompt = F.array_join("prompts.prompt", "")
-    return found.select("conv_id", "example", "context_chars", prompt.alias("prompt"), "reply")
+    in_order = W.partitionBy("conv_id").orderBy("example")
+    added = F.concat(F.coalesce(F.lag("reply").over(in_order), F.lit("")), "prompt")
+    so_far = F.collect_list("added").over(in_order.rowsBetween(W.unboundedPreceding, W.currentRow))
+    return (found.withColumn("prompt", prompt).withColumn("added", added)
+            .select("conv_id", "example", F.array_join(so_far, "").alias("context"), "context_chars", "prompt", "reply"))
 
 
 def with_context(examples: DataFrame, most_chars: int) -> DataFrame:
     """conv_id, example, context and reply of every reply; the context is cut to the last ``most_chars`` characters before it."""
-    in_order = W.partitionBy("conv_id").orderBy("example")
-    reach = W.partitionBy("conv_id").orderBy("context_chars").rangeBetween(-most_chars, W.currentRow)
-    # What stands between two replies' contexts: the earlier reply and the later prompt.
-    added = F.concat(F.coalesce(F.lag("reply").over(in_order), F.lit("")), "prompt")
-    return (examples.where("reply is not null").withColumn("added", added)
-            .withColumn("context", F.right(F.array_join(F.collect_list("added").over(reach), ""), F.lit(most_chars)))
-            .select("conv_id", "example", "context", "reply"))
+    return examples.where("reply is not null").select("conv_id", "example", F.right("context", F.lit(most_chars)).alias("context"), "reply")
 
 
 def conversations(examples: DataFrame) -> DataFrame:
     """What the examples say, read back: conv_id, turns (role and text, in order), replies (trained texts, in order) and formatted_chars."""
-    whole = examples.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("example", "prompt", "reply"))).alias("parts"))
-    formatted = F.array_join(F.transform("parts", lambda p: F.concat(p["prompt"], F.coalesce(p["reply"], F.lit("")))), "")
+    reply = F.when(F.col("reply").isNotNull(), F.struct("example", "reply"))
+    whole = examples.groupBy("conv_id").agg(F.array_sort(F.collect_list(reply)).alias("trained"), F.max_by("context", "example").alias("formatted"))
     said = lambda turn: F.substring_index(turn, "\n", 1)
     turns = F.transform(F.filter(F.split("formatted", r"<\|im_start\|>"), lambda t: t != ""), lambda t: F.struct(
         restored(F.regexp_replace(said(t), r"<\|n\|>", "\n")).alias("role"),
         restored(F.substring(t, F.length(said(t)) + 2, F.length(t) - F.length(said(t)) - 1 - len(END))).alias("text")))
-    replies = F.transform(F.filter("parts", lambda p: p["reply"].isNotNull()), lambda p: restored(p["reply"]))
-    return (whole.withColumn("formatted", formatted)
-            .select("conv_id", turns.alias("turns"), replies.alias("replies"), F.length("formatted").cast("long").alias("formatted_chars")))
+    replies = F.transform("trained", lambda t: restored(t["reply"]))
+    return whole.select("conv_id", turns.alias("turns"), replies.alias("replies"), F.length("formatted").cast("long").alias("formatted_chars"))
 
 
 def digest_conversations(turns: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ def test_every_reply_has_all_turns_before_it_as_context(spark):
         before = found.setdefault(r.conv_id, [""])
         if r.reply is not None:
             assert r.context_chars == len(before[-1] + r.prompt)
+        assert r.context == before[-1] + r.prompt
         before.append(before[-1] + r.prompt + (r.reply or ""))
     assert len(found[7]) == 302 and found[1][1].startswith("<|im_start|>user\nTell me a story<|im_end|>\n<|im_start|>assistant\n")
     for most in (30, 10_000_000):
