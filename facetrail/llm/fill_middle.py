@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import hashlib
 import struct
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +60,12 @@ class RunContainer:
     """Members as runs of consecutive integers, with the number of members before each run."""
 
     def __init__(self, held: np.ndarray):
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], held, [False]])))
+        padded = np.zeros(len(held) + 2, bool)
+        padded[1:-1] = held
+        edges = np.flatnonzero(padded[1:] != padded[:-1])
         self.first = edges[::2].astype(np.uint16)
-        self.before = np.cumsum(np.append(0, edges[1::2] - edges[::2]), dtype=np.int32)
+        self.before = np.zeros(len(edges) // 2 + 1, np.int32)
+        (edges[1::2] - edges[::2]).cumsum(out=self.before[1:])
 
     def select(self, k: int) -> int:
         run = int(np.searchsorted(self.before, k, "right")) - 1
@@ -69,7 +74,7 @@ class RunContainer:
 
 def container(held: np.ndarray) -> ArrayContainer | BitmapContainer | RunContainer:
     """The smallest container for the members that ``held`` marks."""
-    runs = np.count_nonzero(held[1:] & ~held[:-1]) + int(held[0])
+    runs = np.count_nonzero(held[1:] > held[:-1]) + int(held[0])
     sizes = {ArrayContainer: 2 * np.count_nonzero(held), BitmapContainer: SPAN // 8, RunContainer: 4 * runs}
     return min(sizes, key=sizes.get)(held)
 
@@ -78,22 +83,25 @@ class BoundarySet:
     """The offsets, counted in code points, where a text may be cut: 0 and the end of every token."""
 
     def __init__(self, text: str):
-        # A lone surrogate is no character of its own in a stored text, but must not stop the task.
-        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-        letter = (points | 32) - np.uint32(97) < 26
+        if text.isascii():
+            points = np.frombuffer(text.encode(), np.uint8)
+        else:
+            # A lone surrogate is no character of its own in a stored text, but must not stop the task.
+            points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        letter = (points | 32) - points.dtype.type(97) < 26
         held = np.ones(len(points) + 1, bool)
-        held[1:-1] = ~(letter[1:] & letter[:-1])
+        np.logical_not(letter[1:] & letter[:-1], out=held[1:-1])
         parts = [held[at:at + SPAN] for at in range(0, len(held), SPAN)]
         self.containers = [container(part) for part in parts]
-        self.before = np.cumsum([0, *map(np.count_nonzero, parts)])
+        self.before = list(accumulate(map(np.count_nonzero, parts), initial=0))
 
     def __len__(self) -> int:
-        return int(self.before[-1])
+        return self.before[-1]
 
     def select(self, k: int) -> int:
         """The offset after k tokens."""
-        at = int(np.searchsorted(self.before, k, "right")) - 1
-        return at * SPAN + self.containers[at].select(k - int(self.before[at]))
+        at = bisect_right(self.before, k) - 1
+        return at * SPAN + self.containers[at].select(k - self.before[at])
 
 
 def draws(doc_id: int | None, seed: int) -> tuple[int, ...]:
@@ -142,9 +150,11 @@ def transform(docs: DataFrame, percent: int = 90, spm_percent: int = 20, seed: i
 
 def restored(output: Column, form: Column) -> Column:
     """The text that an output was made from.  No part holds a mark, so the marks alone tell the parts."""
-    parts = F.split(output, "<[PSM]>", -1)
-    order = lambda *at: F.concat(*[F.get(parts, F.lit(i)) for i in at])
-    return F.when(form == "psm", order(1, 3, 2)).when(form == "spm", order(2, 3, 1)).otherwise(output)
+    order = lambda parts, *at: F.concat(*[F.get(parts, F.lit(i)) for i in at])
+    # As an element of an array the parts have a name, so that an output is split once and not for each part.
+    whole = F.transform(F.array(F.split(output, "<[PSM]>", -1)),
+                        lambda parts: F.when(form == "psm", order(parts, 1, 3, 2)).otherwise(order(parts, 2, 3, 1)))
+    return F.when(form.isin("psm", "spm"), F.get(whole, F.lit(0))).otherwise(output)
 
 
 def transform_corpus(spark: SparkSession, tables: str) -> DataFrame:

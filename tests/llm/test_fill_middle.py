@@ -57,5 +57,10 @@ def test_examples_against_the_rules_and_back(spark):
     assert {tuple(r) for r in made} == want and {r.form for r in made} == {"plain", "psm", "spm"}
 
 
+def test_an_output_is_split_once(spark):
+    made = transform(frame(spark, rows())).select(restored(F.col("output"), F.col("form")).alias("back"))
+    assert made._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_empty_table(spark):
     assert transform(frame(spark, [])).collect() == []
