@@ -52,6 +52,30 @@ def test_a_long_history_is_coded_in_parts(monkeypatch):
     assert max(most) == 7
 
 
+def test_a_long_history_goes_through_files_in_parts(spark, monkeypatch):
+    """No step but Hadoop's writer and the final row has a long history as one piece."""
+    monkeypatch.setattr(protobuf, "MOST_MESSAGES", 7)
+    monkeypatch.setattr(protobuf, "BATCH_BYTES", 200)
+    rows = [(f"s{i}", "P" if i % 2 else None, [(k, f"n{k}", None if k % 3 else "x") for k in range(n)]) for i, n in enumerate([3, 200, 0, 8, 90, 1])]
+    df = spark.createDataFrame(rows, "serial_num string, status string, attributes array<struct<seq:bigint,name:string,value:string>>").coalesce(1)
+    encoded = list(protobuf._serialized_parts(df.toArrow().to_batches(), DESC, HISTORY_MESSAGE))
+    assert max(len(raw) for messages, _ in encoded for raw in messages) < 100
+    whole = [bytes(raw) for messages in protobuf._whole(encoded) for raw in messages]
+    decoder = protobuf._Decoder(DESC, HISTORY_MESSAGE, None, None)
+    assert max(len(batch.column("attributes").flatten()) for batch, _ in protobuf._decoded_batches(decoder, whole)) < 40
+    dst = new_folder(spark, "pb")
+    write_protobuf(df, dst, DESC, HISTORY_MESSAGE)
+    back = read_protobuf(spark, dst, DESC, HISTORY_MESSAGE).collect()
+    assert sorted((r.serial_num, r.status, [(a.seq, a.name, a.value) for a in r.attributes]) for r in back) == rows
+
+
+def test_a_long_history_without_a_name_fails(monkeypatch):
+    monkeypatch.setattr(protobuf, "MOST_MESSAGES", 7)
+    batch = pa.RecordBatch.from_pylist([{"serial_num": "s", "attributes": [{"seq": k, "name": None if k == 15 else "n"} for k in range(20)]}])
+    with pytest.raises(Exception, match="name"):
+        list(protobuf._serialized([batch], DESC, HISTORY_MESSAGE))
+
+
 def test_missing_required_field_fails(spark):
     df = spark.createDataFrame([("u", 5, None)], "serial_num string, seq bigint, name string")
     with pytest.raises(Exception):
