@@ -36,6 +36,13 @@ def test_sequence_file_round_trip_of_histories(spark):
     assert [(a.serial_num, a.value, a.int) for a in filled.attributes] == [("", "", 0), ("", "x", 0)]
 
 
+def test_column_values_keep_their_types_beside_nulls():
+    for kind, held in [(pa.string(), ["a", ""]), (pa.binary(), [b"a", b""]), (pa.int64(), [2**53 + 1, -1]), (pa.float32(), [0.5, 2.0]), (pa.bool_(), [True, False])]:
+        for values in (held, [None, *held], [None], []):
+            got = protobuf._values(pa.array([*held, *values], kind).slice(len(held)))
+            assert [(type(v), v) for v in got] == [(type(v), v) for v in values]
+
+
 def test_a_long_history_is_coded_in_parts(monkeypatch):
     """However many changes a unit has, few of them are Python objects at once."""
     monkeypatch.setattr(protobuf, "MOST_MESSAGES", 7)
