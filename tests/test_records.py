@@ -36,6 +36,20 @@ def test_sequence_file_round_trip_of_histories(spark):
     assert [(a.serial_num, a.value, a.int) for a in filled.attributes] == [("", "", 0), ("", "x", 0)]
 
 
+@pytest.mark.parametrize("batch_bytes", [protobuf.BATCH_BYTES, 40])
+def test_only_the_nested_fields_asked_for_are_decoded(monkeypatch, batch_bytes):
+    """Also when a history is long enough to be read in parts."""
+    monkeypatch.setattr(protobuf, "BATCH_BYTES", batch_bytes)
+    rows = [{"serial_num": f"s{i}", "attributes": [{"seq": k, "name": "n"} for k in range(n)]} for i, n in enumerate([2, 0, 30])]
+    raw = [r for part in protobuf._serialized([pa.RecordBatch.from_pylist(rows)], DESC, HISTORY_MESSAGE) for r in part]
+    decoder, back, parts = protobuf._Decoder(DESC, HISTORY_MESSAGE, ["attributes.seq", "serial_num"], None), [], []
+    for batch, goes_on in protobuf._decoded_batches(decoder, raw):
+        parts.append(batch)
+        if not goes_on:
+            back, parts = back + protobuf._joined(parts).to_pylist(), []
+    assert back == [{"attributes": [{"seq": a["seq"]} for a in r["attributes"]], "serial_num": r["serial_num"]} for r in rows]
+
+
 def test_column_values_keep_their_types_beside_nulls():
     for kind, held in [(pa.string(), ["a", ""]), (pa.binary(), [b"a", b""]), (pa.int64(), [2**53 + 1, -1]), (pa.float32(), [0.5, 2.0]), (pa.bool_(), [True, False])]:
         for values in (held, [None, *held], [None], []):
