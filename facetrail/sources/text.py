@@ -17,6 +17,9 @@ from facetrail.functions.text import fail_unless, field, split_limited, strict_l
 
 LANDED_COLUMNS = ["file", "line_no", "line"]
 
+#: An attribute line of four fields or more whose ``seq`` surely fits in 64 bits.
+PLAIN_ATTRIBUTE_LINE = r"\A[^,]*,[+-]?[0-9]{1,18},[^,]*,"
+
 
 def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read a landed table ``{root}/{table}.parquet`` of (file, line_no, line)."""
@@ -36,27 +39,22 @@ def parse_attribute_lines(lines: DataFrame, keep_source: bool = True) -> DataFra
     not a 64-bit integer (optional sign, digits) fails the job.
     """
     keep_source = keep_source and "line_no" in lines.columns
-    parts = split_limited(F.col("line"), ",", 4)
-    parsed = (
-        lines.where(F.col("line") != "")
-        .select(*(["file", "line_no"] if keep_source else []), "line", parts.alias("_p"))
+    line = F.col("line")
+    parts = split_limited(line, ",", 4)
+    # One match accepts nearly all lines; splitting them to check each field costs three times as much.
+    ok = line.rlike(PLAIN_ATTRIBUTE_LINE) | ((F.size(parts) >= 4) & strict_long(field(parts, 1)).isNotNull())
+    return (
+        lines.where(line != "")
+        .where(fail_unless(ok, F.concat(F.lit("malformed attribute line"), _where_line(line))))
+        .select(*(["file", "line_no"] if keep_source else []), parts.alias("_p"))
         .select(
             *(["file", "line_no"] if keep_source else []),
-            "line",
-            F.size("_p").alias("_n"),
             field(F.col("_p"), 0).alias("serial_num"),
-            strict_long(field(F.col("_p"), 1)).alias("seq"),
+            field(F.col("_p"), 1).try_cast("bigint").alias("seq"),
             field(F.col("_p"), 2).alias("name"),
             field(F.col("_p"), 3).alias("value"),
         )
-        .where(
-            fail_unless(
-                (F.col("_n") >= 4) & F.col("seq").isNotNull(),
-                F.concat(F.lit("malformed attribute line"), _where_line(F.col("line"))),
-            )
-        )
     )
-    return parsed.drop("line", "_n")
 
 
 def parse_event_lines(lines: DataFrame, keep_source: bool = True) -> DataFrame:

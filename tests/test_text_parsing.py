@@ -18,6 +18,11 @@ def test_value_keeps_commas_and_empty_value(spark):
     assert got == [("u", 1, "note", "a,b"), ("u", 7, "note", ""), ("u", -3, "x", " lead")]
 
 
+def test_seq_may_take_all_64_bits_or_lead_with_zeros(spark):
+    rows = parse_attribute_lines(lines(spark, "u,9223372036854775807,n,v", "u,-9223372036854775808,n,", f"u,{'0' * 30}7,n,v")).collect()
+    assert [(r.seq, r.value) for r in rows] == [(2**63 - 1, "v"), (-2**63, ""), (7, "v")]
+
+
 @pytest.mark.parametrize("bad", ["u,1,note", "u,x,note,a", "u, 1,note,a", "u,99999999999999999999,n,v"])
 def test_malformed_attribute_line_fails_even_when_unselected(spark, bad):
     df = parse_attribute_lines(lines(spark, "u,1,ok,v", bad))
