resume_snapshot_ingest: list new files once and skip stored lines of old ones

Symptom: Every ingest read all landed lines four times, so its work grew with all that had ever landed and not with the new files.
Evidence: Over 340,000 attribute lines in six landings it read 7,224,387 rows. Two of the four passes only listed file names; the other two read old files just to throw their lines away.
Fix: The new files are listed once and kept for the record written at the end. The span of their names is a filter on the scan of landed lines, so stored parts that hold only older files are skipped; a late file is still found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1560 -> 1515 s, shuffle 11.00 -> 11.00 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 3.41 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 574 -> 574 MB; at 6 GB of input CPU 7096 -> 5819 s, shuffle 66.54 -> 66.54 GB, spill 0.16 -> 0.16 GB, read 40.73 -> 20.45 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 1143 -> 1143 MB; with hot keys, at 1 GB of input CPU 1613 -> 1397 s, shuffle 11.00 -> 11.00 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 3.41 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 574 -> 574 MB.

@@ -13,7 +13,11 @@ then takes in earlier ones, however large the table is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -33,6 +37,20 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _unrecorded(landed: DataFrame, done: DataFrame | None) -> DataFrame:
+    """The rows of files that no earlier run has recorded."""
+    return landed if done is None else landed.join(done.select("kind", "file"), ["kind", "file"], "left_anti")
+
+
+def _within(spans: Sequence[Row]) -> Column:
+    """Whether a line's file can be new, as its name is within those of the new files of its kind.
+
+    Files are mostly named in the order in which they land, so a scan can
+    pass over the stored parts that hold only older ones.
+    """
+    return reduce(or_, [(F.col("kind") == s.kind) & (F.col("file").between(s.first, s.last) | F.col("file").isNull()) for s in spans])
+
+
 def ingest_snapshots(spark: SparkSession, attr_lines: DataFrame, event_lines: DataFrame, state: str) -> int:
     """Process landed files not yet recorded under ``state``; returns how many.
 
@@ -42,15 +60,18 @@ def ingest_snapshots(spark: SparkSession, attr_lines: DataFrame, event_lines: Da
     done = _read_or_none(spark, f"{state}/processed")
     landed = (attr_lines.select("file", "line_no", "line", F.lit("attr").alias("kind"))
               .unionByName(event_lines.select("file", "line_no", "line", F.lit("event").alias("kind"))))
-    fresh = landed if done is None else landed.join(done.select("kind", "file"), ["kind", "file"], "left_anti")
-    files = fresh.select("kind", "file").distinct()
-    n_files = files.count()
-    if n_files == 0:
-        return 0
-    run = 1 if done is None else done.agg(F.max("run")).first()[0] + 1
-    update_snapshots(fresh, state, run, f"{state}/snapshots/run={run}")
-    files.write.mode("overwrite").parquet(f"{state}/processed/run={run}")
-    return n_files
+    files = _unrecorded(landed.select("kind", "file").distinct(), done).persist()  # one row a file
+    try:
+        spans = files.groupBy("kind").agg(F.count(F.lit(1)).alias("n"), F.min("file").alias("first"), F.max("file").alias("last")).collect()
+        if not spans:
+            return 0
+        run = 1 if done is None else done.agg(F.max("run")).first()[0] + 1
+        fresh = _unrecorded(landed.where(_within(spans)), done)
+        update_snapshots(fresh, state, run, f"{state}/snapshots/run={run}")
+        files.hint("rebalance").write.mode("overwrite").parquet(f"{state}/processed/run={run}")
+        return sum(span.n for span in spans)
+    finally:
+        files.unpersist()
 
 
 def ingested_snapshots(spark: SparkSession, state: str) -> DataFrame:

@@ -124,6 +124,26 @@ def test_ingest_redoes_a_run_that_failed_half_way(spark):
     assert got == {"u1": {"fw": "b"}, "u2": {"temp": "0"}}
 
 
+def test_ingest_skips_stored_lines_of_old_files_but_no_late_file(spark, monkeypatch):
+    src, st, plans = new_folder(spark, "src"), new_folder(spark, "ingest"), []
+
+    def update(lines, *rest):
+        plans.append(lines._jdf.queryExecution().optimizedPlan().toString())
+        update_snapshots(lines, *rest)
+
+    monkeypatch.setattr(ingest, "update_snapshots", update)
+    events = landed(spark, EVENT_LINES, 1)
+    # Made-up landing: day 2 comes last but one, after days 1 and 4, and then a line without a file.
+    nameless = spark.createDataFrame([(None, 1, "u2,2,fan,on")], events.schema)
+    for new, count in ((landed(spark, ATTR_LINES[:4], 1), 2), (landed(spark, ATTR_LINES[4:8], 4), 1), (landed(spark, ATTR_LINES[8:], 2), 1), (nameless, 1)):
+        land(new, src)
+        assert ingest.ingest_snapshots(spark, spark.read.parquet(src), events, st) == count
+    assert "2026-03-02" in plans[2] and "2026-03-04" not in plans[2]
+    got = {r.serial_num: r.attributes for r in ingest.ingested_snapshots(spark, st).collect()}
+    assert got == {"u1": {"fw": "b"}, "u2": {"fan": "on", "temp": "0"}}
+    assert spark.read.parquet(f"{st}/processed").count() == 5
+
+
 def test_runs_hold_every_earlier_run_once():
     held = {}
     for n in range(1, 200):
