@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetrail.operators.snapshots import snapshot_as_of
-from facetrail.sources.text import parse_attribute_lines, parse_event_lines
+from facetrail.sources.text import parse_attribute_lines, parse_event_lines, serial_of_line
 from facetrail.streaming.runs import read_runs, runs_until, write_run
 
 EVENTS = "serial_num string, seq bigint, status string"
@@ -47,7 +47,8 @@ def update_snapshots(lines: DataFrame, state: str, n: int, out: str) -> None:
     write_run(new_events, f"{state}/events", n, EVENTS)
     events = read_runs(spark, f"{state}/events", runs_until(n), EVENTS)
     write_run(new_changes, f"{state}/changes", n, CHANGES, lambda rows: collapse_changes(rows, events))
-    touched = new_changes.select("serial_num").unionByName(new_events.select("serial_num")).distinct()
+    # Both parsers have accepted every line by now, so its unit can be read off without parsing it again.
+    touched = lines.where("line <> ''").select(serial_of_line(F.col("line")).alias("serial_num")).distinct()
     changes = read_runs(spark, f"{state}/changes", runs_until(n), CHANGES)
     found = snapshot_as_of(events.join(touched.hint("merge"), "serial_num", "left_semi"), changes, on_multiple="error")
     found.select("serial_num", "status", "seq", "attributes").write.mode("overwrite").parquet(out)

@@ -173,3 +173,22 @@ def test_snapshots_follow_lines_in_any_order_and_keep_little(spark):
     early = [line.split(",")[0] for kind, line in lines[:4 * size] if kind == "event"]
     kept = read_runs(spark, f"{state}/changes", [4], CHANGES).where(F.col("serial_num").isin(early)).groupBy("serial_num", "name").count()
     assert early and kept.agg(F.max("count")).first()[0] <= 2
+
+
+def test_a_run_reads_its_lines_once_each_for_events_changes_and_units(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    # Odd lines, made up for this test: null, blank, repeated, and of a unit without a name.
+    attrs, events = [*ATTR_LINES, None, ",1,fan,on", ",1,fan,on"], [*EVENT_LINES, None, "", ",4,P"]
+    rows = [(kind, "f", i, line) for kind, lines in (("attr", attrs), ("event", events)) for i, line in enumerate(lines)]
+    schema = "kind string, file string, line_no bigint, line string"
+    state = new_folder(spark, "upkeep")
+    update_snapshots(spark.createDataFrame(rows, schema).mapInArrow(counted, schema), state, 1, f"{state}/out")
+    assert read.value == 3 * len(rows)
+    got = {r.serial_num: r.attributes for r in spark.read.parquet(f"{state}/out").collect()}
+    assert got == {"u1": {"fw": "b"}, "u2": {"temp": "0"}, "": {"fan": "on"}}
